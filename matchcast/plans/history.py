@@ -137,7 +137,7 @@ def request_readiness(spark: SparkSession, folder: str) -> DataFrame:
     """Per distinct request: complete history rows of its pair and whether both
     teams occur on their side in some complete row."""
     comp = complete_history(spark, folder)
-    reqs = tables.fixture_requests(spark, folder).select("request_id", S.HOME, S.AWAY).dropDuplicates(["request_id"])
+    reqs = tables.fixture_requests(spark, folder).select("request_id", S.HOME, S.AWAY).distinct()
     counts = P.pair_match_counts(comp).withColumnRenamed("matches", "history_rows")
     homes = comp.select(S.HOME).distinct().withColumn("home_known", F.lit(True))
     aways = comp.select(S.AWAY).distinct().withColumn("away_known", F.lit(True))
