@@ -77,3 +77,38 @@ def forecast_single_pair(spark: SparkSession, folder: str, home: str | None = No
                          away: str | None = None) -> DataFrame:
     model = result_model(spark, folder)
     return forecast_pair(model, complete_history(spark, folder), home, away)
+
+
+def app_run(spark: SparkSession, season_folder: str, table_path: str, models_root: str,
+            model_name: str = M.DEFAULT_MODEL_NAME) -> DataFrame:
+    """The forecasting application: make the match table if absent, load it,
+    forecast the pair with most rows with the model saved under
+    ``model_name`` (a missing model is an error) and count the table's rows.
+
+    One row: match_rows, HomeTeam, AwayTeam, p_H, p_D, p_A.
+    """
+    from matchcast.plans.ingest import materialize_match_table
+
+    table = materialize_match_table(spark, season_folder, table_path)
+    model = M.load(models_root, model_name)
+    pair = F.broadcast(P.most_rows_pair(table))
+    scored = score_profiles(model, P.pair_profiles(table.join(pair, on=S.PAIR, how="left_semi")))
+    rows = table.agg(F.count(F.lit(1)).alias("match_rows"))
+    # Both sides are single-row aggregates.
+    out = F.broadcast(rows).join(scored, on=F.lit(True), how="inner")
+    return out.select("match_rows", S.HOME, S.AWAY, "p_H", "p_D", "p_A")
+
+
+def forecast_app_run(spark: SparkSession, folder: str, table_path: str | None = None,
+                     models_root: str | None = None) -> DataFrame:
+    """Run the application on the season lines of ``folder``: the model is
+    first fitted on the materialized table and saved by name, then the run
+    loads it by that name."""
+    from matchcast import session
+    from matchcast.plans.ingest import materialize_match_table
+    from matchcast.plans.modeling import train_on_table
+
+    path = table_path or session.fresh_dir(spark, "app_table")
+    root = models_root or session.fresh_dir(spark, "app_models")
+    train_on_table(materialize_match_table(spark, folder, path), root)
+    return app_run(spark, folder, path, root)

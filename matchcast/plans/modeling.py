@@ -12,7 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchcast import schema as S
@@ -225,3 +225,26 @@ def closed_form_halftime_model(spark: SparkSession, folder: str) -> DataFrame:
     labels = list(label_model.labels)
     cols = [(probs[labels.index(o)] if o in labels else F.lit(0.0)).alias("p_" + o) for o in S.OUTCOMES]
     return scored.select("x", "n", *cols)
+
+
+def row_identity(df: DataFrame) -> Column:
+    """Identity for tables without a match date (the ingested table): all of
+    the row's values joined by '|'. Repeats share a split, as with the date key."""
+    return F.concat_ws("|", *[S.c(n).cast("string") for n in df.columns])
+
+
+def train_on_table(table: DataFrame, models_root: str, model_name: str = M.DEFAULT_MODEL_NAME,
+                   spec: FE.FeatureSpec = FE.FULL, reg: M.Regularization = M.DEFAULT) -> PipelineModel:
+    """Fit and save the result model on a cleaned match table. The split key is
+    league, date and teams when the table has a date, else the row itself.
+
+    Ingest keeps text as written, so a season file can carry results such as
+    ' H ' or 'NaN'; only rows whose result is one of the three outcomes train
+    the classifier, which keeps its classes to home win, draw and away win.
+    """
+    identity = None if S.DATE in table.columns else row_identity(table)
+    rows = table.withColumn(SPLIT, split_label(identity))
+    train = train_rows(rows).where(S.c(S.LABEL).isin(*S.OUTCOMES))
+    model = M.fit(rows, train, spec, reg)
+    M.save(model, models_root, model_name)
+    return model
