@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from matchcast import schema as S
 from matchcast.models.features import FULL, FeatureSpec, assembler, fit_category_index
+from matchcast.session import ensure_parallelism
 
 DEFAULT_MODEL_NAME = "Forecaster 5.0"
 
@@ -59,7 +60,7 @@ def fit(complete: DataFrame, train: DataFrame, spec: FeatureSpec = FULL,
     label_model = label_indexer.fit(train)
     decoder = IndexToString(inputCol="prediction", outputCol="predictedLabel", labels=label_model.labels)
     pipeline = Pipeline(stages=[indexer, assembler(spec), label_model, classifier(reg), decoder])
-    cached = train.persist()
+    cached = ensure_parallelism(train).persist()
     try:
         return pipeline.fit(cached)
     finally:

@@ -88,6 +88,13 @@ def scan_season_cells(spark: SparkSession, folder: str) -> DataFrame:
     return SF.scan_cells(season_lines(spark, folder))
 
 
+def union_common_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Every data line of the listed season files, read under its own header,
+    on the columns all files share, as text under the raw names."""
+    text = stack_season_lines(season_lines(spark, folder), RAW_ORDER)
+    return text.select(*[S.c(n) for n in value_columns(text)])
+
+
 def rename_over_under_columns(spark: SparkSession, folder: str) -> DataFrame:
     text = stacked_text(season_lines(spark, folder))
     return text.select(*[S.c(n) for n in value_columns(text)])

@@ -57,3 +57,17 @@ def data_key(folder: str) -> str:
 def models_root(spark: SparkSession, folder: str) -> str:
     """Where this application saves the models it fits on one data folder."""
     return f"{run_dir(spark)}/models-{data_key(folder)}"
+
+
+def ensure_parallelism(df, *keys: str):
+    """Spread ``df`` over at least as many partitions as the cluster has cores.
+
+    Large inputs already arrive in many splits and pass through untouched;
+    an input read as a few splits (small files, one row group) is
+    repartitioned, by ``keys`` when given, so parsing or an iterative fit
+    uses every core. The check only plans the DataFrame; nothing runs.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys) if keys else df.repartition(cores)

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchcast.session import ensure_parallelism
+
 SEASON_SUFFIX = ".csv"
 LINE_COLUMNS = ["file_path", "modified_at", "line_no", "line"]
 
@@ -103,11 +105,20 @@ def header_width(lines: DataFrame, suffix: str = SEASON_SUFFIX) -> int:
 
 
 def parsed_headers(lines: DataFrame, suffix: str = SEASON_SUFFIX, width: int | None = None) -> DataFrame:
-    """One row per listed file: file_path, its column names and field count."""
+    """One row per listed file: file_path, its column names and field count.
+
+    Headers are parsed before the per-file aggregation, which materializes
+    the cells; the name rules then read them as a plain column instead of
+    re-parsing the header for every cell they look at.
+    """
     width = width or header_width(lines, suffix)
-    heads = header_lines(lines, suffix).withColumn("width", F.least(field_count(F.col("header")), F.lit(width)))
-    cells = with_csv_fields(heads, "header", width, "cells")
-    trimmed = cells.select("file_path", "width", F.slice("cells", 1, F.col("width")).alias("cells"))
+    heads = (listed_lines(lines, suffix).where(F.col("line_no") == 1)
+             .select("file_path", F.col("line").alias("header")))
+    heads = heads.withColumn("width", F.least(field_count(F.col("header")), F.lit(width)))
+    parsed = with_csv_fields(heads, "header", width, "cells")
+    per_file = parsed.groupBy("file_path", "header").agg(
+        F.first("cells").alias("cells"), F.first("width").alias("width"))
+    trimmed = per_file.select("file_path", "width", F.slice("cells", 1, F.col("width")).alias("cells"))
     return trimmed.select("file_path", safe_names(F.col("cells")).alias("names"), "width")
 
 
@@ -134,7 +145,8 @@ def data_lines(lines: DataFrame, width: int, suffix: str = SEASON_SUFFIX) -> Dat
     """Non-empty data lines of listed files with their cells: file_path,
     line_no, fields (``width`` cells, nulls past the end)."""
     rows = listed_lines(lines, suffix).where((F.col("line_no") > 1) & (F.col("line") != ""))
-    return with_csv_fields(rows.select("file_path", "line_no", "line"), "line", width).drop("line")
+    rows = ensure_parallelism(rows.select("file_path", "line_no", "line"), "file_path")
+    return with_csv_fields(rows, "line", width).drop("line")
 
 
 def scan_cells(lines: DataFrame, suffix: str = SEASON_SUFFIX) -> DataFrame:
