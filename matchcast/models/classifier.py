@@ -12,14 +12,13 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import IndexToString, StringIndexer, StringIndexerModel
+from pyspark.ml.feature import IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchcast import schema as S
-from matchcast.models.features import FULL, FeatureSpec, assembler, fit_category_index
-from matchcast.session import ensure_parallelism
+from matchcast.models.features import FULL, FeatureSpec, assembler, fit_vocabularies
 
 DEFAULT_MODEL_NAME = "Forecaster 5.0"
 
@@ -48,23 +47,18 @@ def classifier(reg: Regularization = DEFAULT) -> LogisticRegression:
     )
 
 
-def fit(complete: DataFrame, train: DataFrame, spec: FeatureSpec = FULL,
-        reg: Regularization = DEFAULT, indexer: StringIndexerModel | None = None) -> PipelineModel:
-    """Fit vocabularies on ``complete`` and the classifier on ``train``.
+def fit(rows: DataFrame, train: Column, spec: FeatureSpec = FULL,
+        reg: Regularization = DEFAULT) -> PipelineModel:
+    """Fit vocabularies on all ``rows`` and the label index and classifier on
+    the rows where ``train`` holds.
 
-    The training rows are persisted while the optimiser iterates over them and
-    released afterwards; a lost executor's blocks are recomputed from lineage.
+    Callers that reuse ``rows`` (fit, then evaluate) persist them first; the
+    optimiser caches the assembled training vectors itself while it iterates.
     """
-    indexer = indexer or fit_category_index(complete, spec)
-    label_indexer = StringIndexer(inputCol=spec.label, outputCol="label", stringOrderType="frequencyDesc")
-    label_model = label_indexer.fit(train)
+    indexer, label_model = fit_vocabularies(rows, train, spec)
     decoder = IndexToString(inputCol="prediction", outputCol="predictedLabel", labels=label_model.labels)
     pipeline = Pipeline(stages=[indexer, assembler(spec), label_model, classifier(reg), decoder])
-    cached = ensure_parallelism(train).persist()
-    try:
-        return pipeline.fit(cached)
-    finally:
-        cached.unpersist()
+    return pipeline.fit(rows.where(train))
 
 
 def labels_of(model: PipelineModel) -> list[str]:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchcast import schema as S
@@ -95,3 +95,31 @@ def feature_array(complete: DataFrame, indexer: StringIndexerModel, spec: Featur
     """Each row's model inputs as ``array<double>``, with its label."""
     assembled = assembler(spec).transform(indexer.transform(complete))
     return assembled.select(vector_to_array("features").alias("features"), c(spec.label))
+
+
+def fit_vocabularies(rows: DataFrame, train: Column, spec: FeatureSpec = FULL,
+                     handle_invalid: str = "skip") -> tuple[StringIndexerModel, StringIndexerModel]:
+    """Category vocabularies over all ``rows`` and the label vocabulary over
+    the training rows, from one aggregation.
+
+    Returns stock indexer models (ordered by count, ties by code point), the
+    same a ``StringIndexer`` would fit, so a saved pipeline carries them.
+    Only the value counts, bounded by the vocabulary sizes, reach the driver.
+    """
+    label_key = "\u0000label"
+    cells = F.explode(F.array(
+        *[F.struct(F.lit(n).alias("k"), c(n).alias("v")) for n in spec.categorical],
+        F.struct(F.lit(label_key).alias("k"), F.when(train, c(spec.label)).alias("v")),
+    )).alias("cell")
+    counts = (rows.select(cells).where(F.col("cell.v").isNotNull())
+              .groupBy(F.col("cell.k").alias("k"), F.col("cell.v").alias("v"))
+              .agg(F.count(F.lit(1)).alias("n")).collect())
+    vocab: dict[str, list[tuple[int, str]]] = {}
+    for r in counts:
+        vocab.setdefault(r["k"], []).append((-r["n"], r["v"]))
+    ordered = {k: [v for _, v in sorted(vals, key=lambda x: (x[0], x[1].encode("utf-8")))] for k, vals in vocab.items()}
+    indexer = StringIndexerModel.from_arrays_of_labels(
+        [ordered.get(n, []) for n in spec.categorical], inputCols=list(spec.categorical),
+        outputCols=spec.index_columns, handleInvalid=handle_invalid)
+    label = StringIndexerModel.from_labels(ordered.get(label_key, []), inputCol=spec.label, outputCol="label")
+    return indexer, label

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from matchcast import schema as S
 from matchcast import session
+from matchcast.session import ensure_parallelism
 from matchcast.functions.split import TEST, TRAIN, split_label
 from matchcast.models import classifier as M
 from matchcast.models import features as FE
@@ -78,9 +79,22 @@ def _key(spark: SparkSession, folder: str, name: str, spec: FE.FeatureSpec, reg:
 
 def fit_result_model(spark: SparkSession, folder: str, spec: FE.FeatureSpec = FE.FULL,
                      reg: M.Regularization = M.DEFAULT) -> tuple[PipelineModel, DataFrame]:
-    """Fit the classifier on one folder; returns the model and the split rows."""
-    rows = split_rows(spark, folder)
-    return M.fit(rows, train_rows(rows), spec, reg), rows
+    """Fit the classifier on one folder; returns the model and the split rows,
+    persisted for the fit and the evaluation that follows (the caller
+    releases them)."""
+    rows = ensure_parallelism(split_rows(spark, folder)).persist()
+    return M.fit(rows, F.col(SPLIT) == TRAIN, spec, reg), rows
+
+
+def evaluate_now(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Evaluate while ``rows`` are cached, then release them. The result is a
+    single aggregate row."""
+    try:
+        result = evaluation(model, rows).first()
+    finally:
+        rows.unpersist()
+    return rows.sparkSession.createDataFrame(
+        [tuple(result)], "train_rows bigint, test_rows bigint, correct bigint, accuracy double")
 
 
 def evaluation(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -103,7 +117,7 @@ def train_result_model(spark: SparkSession, folder: str, model_name: str = M.DEF
     root = models_root or session.models_root(spark, folder)
     M.save(model, root, model_name)
     _SAVED[_key(spark, folder, model_name, FE.FULL, M.DEFAULT)] = root
-    return evaluation(model, rows).select(
+    return evaluate_now(model, rows).select(
         F.lit(model_name).alias("model_name"), "train_rows", "test_rows", "accuracy")
 
 
@@ -159,7 +173,7 @@ def model_save_load_roundtrip(spark: SparkSession, folder: str, models_root: str
 
 def _accuracy_of(spark: SparkSession, folder: str, spec: FE.FeatureSpec, reg: M.Regularization) -> DataFrame:
     model, rows = fit_result_model(spark, folder, spec, reg)
-    return evaluation(model, rows).select("train_rows", "test_rows", "accuracy")
+    return evaluate_now(model, rows).select("train_rows", "test_rows", "accuracy")
 
 
 def pre_match_model_accuracy(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,8 +257,10 @@ def train_on_table(table: DataFrame, models_root: str, model_name: str = M.DEFAU
     the classifier, which keeps its classes to home win, draw and away win.
     """
     identity = None if S.DATE in table.columns else row_identity(table)
-    rows = table.withColumn(SPLIT, split_label(identity))
-    train = train_rows(rows).where(S.c(S.LABEL).isin(*S.OUTCOMES))
-    model = M.fit(rows, train, spec, reg)
+    rows = ensure_parallelism(table.withColumn(SPLIT, split_label(identity))).persist()
+    try:
+        model = M.fit(rows, (F.col(SPLIT) == TRAIN) & S.c(S.LABEL).isin(*S.OUTCOMES), spec, reg)
+    finally:
+        rows.unpersist()
     M.save(model, models_root, model_name)
     return model

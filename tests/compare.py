@@ -11,6 +11,11 @@ import pandas as pd
 TABLES = ["match_history", "season_lines", "fixture_requests"]
 
 
+def sf_dir(name: str) -> str:
+    """A data folder below the one named by TEST_DATA_DIR."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

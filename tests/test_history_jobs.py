@@ -2,8 +2,7 @@
 
 import pytest
 
-from compare import assert_same
-from conftest import sf_dir
+from compare import assert_same, sf_dir
 from matchcast.plans import history, reference_sql
 
 JOBS = [

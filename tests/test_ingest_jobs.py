@@ -10,8 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException
 
-from compare import assert_same
-from conftest import sf_dir
+from compare import assert_same, sf_dir
 from matchcast import schema as S
 from matchcast.functions.cast import NUMERIC_TEXT
 from matchcast.operators.union import union_common_columns

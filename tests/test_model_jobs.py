@@ -6,8 +6,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from compare import assert_same, duckdb_result
-from conftest import sf_dir
+from compare import assert_same, duckdb_result, sf_dir
 from matchcast import schema as S
 from matchcast.models import classifier as M
 from matchcast.models import features as FE
