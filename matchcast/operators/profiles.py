@@ -67,10 +67,11 @@ def head_to_head(history: DataFrame, pairs: DataFrame) -> DataFrame:
 
     A semi join: each history row appears once however often its pair is
     requested. Names are compared as exact strings through column equality, so
-    quotes and commas in names need no escaping. Spark picks broadcast or
-    sort-merge from the runtime size of the pair list.
+    quotes and commas in names need no escaping. The pair list is reduced to
+    distinct pairs (map-side first), and Spark picks broadcast or sort-merge
+    from its size.
     """
-    wanted = pairs.select(c(S.HOME), c(S.AWAY)).where(c(S.AWAY).isNotNull())
+    wanted = pairs.select(c(S.HOME), c(S.AWAY)).where(c(S.AWAY).isNotNull()).distinct()
     return history.join(wanted, on=S.PAIR, how="left_semi").select(*[c(n) for n in history.columns])
 
 
