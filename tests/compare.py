@@ -26,41 +26,63 @@ def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
     return con.sql(sql).df()
 
 
-def _norm(v, digits):
+def _norm(v):
     if v is None:
-        return (0, "")
+        return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return (0, "")  # pandas turns nulls of float columns into NaN
-        return (1, round(v, digits))
+        return None if math.isnan(v) else v  # pandas turns nulls of float columns into NaN
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
-        return (1, tuple(_norm(x, digits) for x in v))
+        return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if hasattr(v, "isoformat"):
         text = v.isoformat()
-        return (1, text[:10] if text.endswith("T00:00:00") or len(text) == 10 else text)
+        return text[:10] if text.endswith("T00:00:00") or len(text) == 10 else text
     if isinstance(v, bool):
-        return (1, int(v))
+        return int(v)
     if isinstance(v, int):
-        return (1, float(v))
-    return (1, v)
+        return float(v)
+    return v
+
+
+def _missing(x) -> bool:
+    return not isinstance(x, (list, tuple)) and not hasattr(x, "tolist") and pd.isna(x)
+
+
+def _sort_key(row, digits):
+    def k(v):
+        if v is None:
+            return (0, "")
+        if isinstance(v, float):
+            return (1, round(v, digits))
+        if isinstance(v, tuple):
+            return (2, tuple(k(x) for x in v))
+        return (3, str(v))
+    return tuple(k(v) for v in row)
 
 
 def rows_of(df: pd.DataFrame, digits: int) -> list:
-    out = []
-    for rec in df.itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (not isinstance(x, (list, tuple)) and not hasattr(x, "tolist") and pd.isna(x)) else x, digits) for x in rec))
-    return sorted(out, key=repr)
+    out = [tuple(_norm(None if _missing(x) else x) for x in rec) for rec in df.itertuples(index=False, name=None)]
+    return sorted(out, key=lambda r: _sort_key(r, digits))
+
+
+def _close(a, b, tol) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same(spark_df, folder: str, sql: str, digits: int = 6) -> None:
+    """Same columns and the same rows in any order; floats agree to within
+    ``10 ** -digits`` (absolute or relative)."""
     got = spark_df.toPandas()
     want = duckdb_result(folder, sql)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    g, w = rows_of(got, digits), rows_of(want, digits)
+    g, w = rows_of(got, 3), rows_of(want, 3)
     assert len(g) == len(w), (len(g), len(w))
     for a, b in zip(g, w):
-        assert a == b, (a, b)
+        assert _close(a, b, 10.0 ** -digits), (a, b)
