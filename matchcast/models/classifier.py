@@ -88,6 +88,13 @@ def probability_columns(model: PipelineModel, outcomes: list[str] = S.OUTCOMES,
 HIDDEN_LABEL = "__actual_label"
 
 
+def probability_map(model: PipelineModel) -> Column:
+    """The scored row's probabilities as ``map<string, float>`` keyed by result
+    label, the shape a single forecast is reported in."""
+    labels = F.array(*[F.lit(x) for x in labels_of(model)])
+    return F.map_from_arrays(labels, vector_to_array("probability", "float32"))
+
+
 def score(model: PipelineModel, rows: DataFrame, keep: list[str], dtype: str = "double") -> DataFrame:
     """Score rows: the ``keep`` columns, outcome probabilities and the
     predicted result (highest probability, ties to the earlier label).

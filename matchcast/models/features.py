@@ -74,7 +74,10 @@ def vocabulary_table(complete: DataFrame, columns: list[str] = S.CATEGORICAL_COL
 
 
 def label_table(train: DataFrame, label: str = S.LABEL) -> DataFrame:
-    """Label index learned on training rows: value, label_idx (double), n."""
+    """Label index learned on training rows: value, label_idx (double), n.
+
+    The rows are first reduced to one count per label, so the ranking works
+    on a table bounded by the number of labels."""
     counts = train.groupBy(c(label)).agg(F.count(F.lit(1)).alias("n"))
     rank = Window.orderBy(F.col("n").desc(), c(label))
     return counts.select(c(label), (F.row_number().over(rank) - 1).cast("double").alias("label_idx"), "n")

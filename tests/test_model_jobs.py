@@ -175,3 +175,18 @@ def test_single_pair_equals_batch_forecast(spark):
     batch = forecasting.outcome_probabilities_all_pairs(spark, d).where(
         (F.col(S.HOME) == pair[0]) & (F.col(S.AWAY) == pair[1])).first()
     assert all(abs(single[o] - batch["p_" + o]) < 1e-6 for o in S.OUTCOMES)
+
+
+def test_probability_map_matches_columns(spark, fitted):
+    _, model, rows = fitted
+    scored = model.transform(modeling.test_rows(rows).limit(20))
+    for r in scored.select(M.probability_map(model).alias("m"), *M.probability_columns(model)).collect():
+        assert set(r.m) == set(M.labels_of(model))
+        assert all(abs(r.m[o] - r["p_" + o]) < 1e-6 for o in S.OUTCOMES)
+
+
+def test_command_line_lists_jobs():
+    from matchcast.__main__ import jobs
+
+    names = jobs()
+    assert {"pair_profile_all_pairs", "train_result_model", "ingest_season_files", "forecast_requested_pairs"} <= set(names)
