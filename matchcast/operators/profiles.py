@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchcast import schema as S
-from matchcast.functions.aggregates import mean, most_frequent, top_with_count
+from matchcast.functions.aggregates import mean, most_frequent, representative, top_with_count
 from matchcast.schema import c
 
 
@@ -31,6 +31,17 @@ def profile(df: DataFrame, keys: list[str], mode_cols: list[str], mean_cols: lis
     return df.groupBy(*[c(k) for k in keys]).agg(*aggs)
 
 
+def profile_by_type(df: DataFrame, keys: list[str], columns: list[str],
+                    count_col: str | None = None) -> DataFrame:
+    """Group ``df`` by ``keys`` and summarise each of ``columns`` by its type:
+    the mode of int and string columns, the mean of any other, in the order
+    given."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    aggs = [F.count(F.lit(1)).alias(count_col)] if count_col else []
+    aggs += [representative(n, types[n]) for n in columns]
+    return df.groupBy(*[c(k) for k in keys]).agg(*aggs)
+
+
 def pair_profiles(complete: DataFrame, with_count: str | None = None) -> DataFrame:
     """Typical meeting of each ordered pair with complete rows.
 
@@ -38,9 +49,8 @@ def pair_profiles(complete: DataFrame, with_count: str | None = None) -> DataFra
     Columns are summarised independently, so a profile need not be a possible
     match.
     """
-    prof = profile(complete, S.PAIR, S.MODE_COLUMNS, S.DOUBLE_COLUMNS, with_count)
-    head = S.PAIR + ([with_count] if with_count else [])
-    return prof.select(*[c(n) for n in head + S.INT_COLUMNS + S.DOUBLE_COLUMNS + ["Div", "HTR"]])
+    columns = S.INT_COLUMNS + S.DOUBLE_COLUMNS + ["Div", "HTR"]
+    return profile_by_type(complete, S.PAIR, columns, with_count)
 
 
 def pair_int_modes(complete: DataFrame) -> DataFrame:
@@ -53,13 +63,11 @@ def pair_double_means(complete: DataFrame) -> DataFrame:
 
 
 def league_profiles(complete: DataFrame) -> DataFrame:
-    prof = profile(complete, ["Div"], S.INT_COLUMNS + ["HTR"], S.DOUBLE_COLUMNS)
-    return prof.select(*[c(n) for n in ["Div"] + S.INT_COLUMNS + S.DOUBLE_COLUMNS + ["HTR"]])
+    return profile_by_type(complete, ["Div"], S.INT_COLUMNS + S.DOUBLE_COLUMNS + ["HTR"])
 
 
 def home_team_profiles(complete: DataFrame) -> DataFrame:
-    prof = profile(complete, [S.HOME], S.MODE_COLUMNS, S.DOUBLE_COLUMNS, "matches")
-    return prof.select(*[c(n) for n in [S.HOME, "matches"] + S.INT_COLUMNS + S.DOUBLE_COLUMNS + ["Div", "HTR"]])
+    return profile_by_type(complete, [S.HOME], S.INT_COLUMNS + S.DOUBLE_COLUMNS + ["Div", "HTR"], "matches")
 
 
 def head_to_head(history: DataFrame, pairs: DataFrame) -> DataFrame:
