@@ -154,3 +154,19 @@ def request_readiness(spark: SparkSession, folder: str) -> DataFrame:
         away_known.alias("away_known"),
         ((hist > 0) & home_known & away_known).alias("ready"),
     )
+
+
+def late_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast requests that arrived after kick-off, per league and model
+    name (a null league is its own group): distinct requests, how many came
+    late, and the mean and largest delay in hours among those."""
+    reqs = tables.fixture_requests(spark, folder).select(
+        "request_id", "Div", "model_name", "kickoff", "requested_at").distinct()
+    delay = F.timestamp_diff("SECOND", F.col("kickoff"), F.col("requested_at")) / F.lit(3600.0)
+    late = F.col("requested_at") > F.col("kickoff")
+    return reqs.groupBy("Div", "model_name").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count(F.when(late, 1)).alias("late"),
+        F.avg(F.when(late, delay)).alias("avg_delay_hours"),
+        F.max(F.when(late, delay)).alias("max_delay_hours"),
+    )

@@ -158,3 +158,20 @@ def quarantine_incomplete_lines(spark: SparkSession, folder: str, path: str | No
     out = path or session.fresh_dir(spark, "match_table")
     ingest(season_lines(spark, folder), out, quarantine_path_for(out))
     return spark.read.parquet(quarantine_path_for(out))
+
+
+def duplicate_season_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Data lines of listed season files whose exact text occurs in more than
+    one listed file (backup copies, re-issued seasons): file_path, line_no and
+    copies, the number of files holding that text.
+
+    Counting distinct (text, file) pairs first keeps a very common line, such
+    as a row of empty fields, to one row per file before the per-text count;
+    the join back lets adaptive execution split such a text if it is hot.
+    """
+    lines = SF.listed_lines(season_lines(spark, folder)).where(
+        (F.col("line_no") > 1) & (F.col("line") != "")).select("file_path", "line_no", "line")
+    per_text = (lines.select("line", "file_path").distinct()
+                .groupBy("line").agg(F.count(F.lit(1)).alias("copies"))
+                .where(F.col("copies") > 1))
+    return lines.join(per_text, on="line", how="inner").select("file_path", "line_no", "copies")

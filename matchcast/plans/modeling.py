@@ -264,3 +264,26 @@ def train_on_table(table: DataFrame, models_root: str, model_name: str = M.DEFAU
         rows.unpersist()
     M.save(model, models_root, model_name)
     return model
+
+
+def feature_leakage_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Per league: held-out accuracy of the saved full model, of a model fitted
+    on pre-match inputs only, and the difference, which shows how much the
+    match's own goals and statistics leak into the default features."""
+    full = result_model(spark, folder)
+    pre, rows = fit_result_model(spark, folder, FE.PRE_MATCH, M.DEFAULT)
+    try:
+        tests = test_rows(rows)
+        a = M.score(full, tests, ["Div", S.LABEL]).groupBy("Div").agg(
+            F.count(F.lit(1)).alias("test_rows"),
+            F.avg((F.col("predicted") == F.col(S.LABEL)).cast("double")).alias("full_accuracy"))
+        b = M.score(pre, tests, ["Div", S.LABEL]).groupBy("Div").agg(
+            F.avg((F.col("predicted") == F.col(S.LABEL)).cast("double")).alias("pre_match_accuracy"))
+        out = a.join(b, on="Div", how="inner").select(
+            "Div", "test_rows", "full_accuracy", "pre_match_accuracy",
+            (F.col("full_accuracy") - F.col("pre_match_accuracy")).alias("gap"))
+        result = out.collect()
+    finally:
+        rows.unpersist()
+    return spark.createDataFrame(
+        result, "Div string, test_rows bigint, full_accuracy double, pre_match_accuracy double, gap double")

@@ -123,7 +123,7 @@ def test_scan_cells_equal_brute_force(spark):
     assert got == want
 
 
-@pytest.mark.parametrize("job", ["list_season_files", "season_header_variants"])
+@pytest.mark.parametrize("job", ["list_season_files", "season_header_variants", "duplicate_season_lines"])
 def test_listing_matches_reference(spark, job):
     d = sf_dir("odd")
     assert_same(getattr(ingest, job)(spark, d), d, reference_sql(job))

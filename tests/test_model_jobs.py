@@ -190,3 +190,14 @@ def test_command_line_lists_jobs():
 
     names = jobs()
     assert {"pair_profile_all_pairs", "train_result_model", "ingest_season_files", "forecast_requested_pairs"} <= set(names)
+
+
+def test_feature_leakage_gap_is_consistent(spark):
+    d = sf_dir("sf0.01")
+    rows = {r.Div: r for r in modeling.feature_leakage_gap(spark, d).collect()}
+    full = {r.Div: r for r in modeling.accuracy_by_league(spark, d).collect()}
+    assert set(rows) == set(full)
+    for div, r in rows.items():
+        assert r.test_rows == full[div].test_rows
+        assert abs(r.full_accuracy - full[div].accuracy) < 1e-12
+        assert abs(r.gap - (r.full_accuracy - r.pre_match_accuracy)) < 1e-12
