@@ -65,7 +65,11 @@ def ensure_parallelism(df, *keys: str):
     Large inputs already arrive in many splits and pass through untouched;
     an input read as a few splits (small files, one row group) is
     repartitioned, by ``keys`` when given, so parsing or an iterative fit
-    uses every core. The check only plans the DataFrame; nothing runs.
+    uses every core.
+
+    Meant for DataFrames that read files and filter or project them, with no
+    shuffle in their plan: for those, counting partitions only plans the scan
+    and nothing runs.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
