@@ -1,6 +1,8 @@
 """Operators on small hand-made match rows, including odd ones: ties, names
 with apostrophes, ordered pairs, pairs without history, NaN and nulls."""
 
+import contextlib
+import io
 import math
 
 import pytest
@@ -105,3 +107,25 @@ def test_cast_columns_truncate_and_nan(spark):
     assert (out[1].FTHG, out[1].BbAHh, out[1].B365H) == (None, 4, 0.5)
     with pytest.raises(ValueError):
         clean.cast_columns(df, ints=["nope"], doubles=[])
+
+
+def test_hot_pair_profile_equals_brute_force(spark):
+    """One pair holds a third of all rows; the profile must still be exact and
+    the plan must combine rows map-side before the shuffle."""
+    base = match_rows(spark)
+    hot = [("Ash", "Birch", i % 4, (i * 7) % 3, "HDA"[i % 3], 1.0 + (i % 5) / 4, "H") for i in range(300)]
+    cold = [(f"T{i}", f"U{i % 7}", i % 3, i % 2, "DAH"[i % 3], 2.0 + (i % 3) / 8, "A") for i in range(600)]
+    df = base.unionByName(match_rows(spark, hot + cold, ())).repartition(7)
+    prof = P.pair_profiles(df)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        prof.explain()
+    assert "partial_mode" in out.getvalue() and "partial_avg" in out.getvalue()
+    got = {(r.HomeTeam, r.AwayTeam): r for r in prof.collect()}
+    pdf = df.toPandas()
+    for (home, away), grp in pdf.groupby(["HomeTeam", "AwayTeam"]):
+        row = got[(home, away)]
+        for col in ("FTHG", "FTAG", "HTR"):
+            counts = grp[col].value_counts()
+            assert row[col] == min(v for v, n in counts.items() if n == counts.max())
+        assert abs(row.B365H - grp.B365H.mean()) < 1e-9
