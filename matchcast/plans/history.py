@@ -7,7 +7,7 @@ where a job answers requests).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchcast import schema as S
@@ -170,3 +170,29 @@ def late_requests(spark: SparkSession, folder: str) -> DataFrame:
         F.avg(F.when(late, delay)).alias("avg_delay_hours"),
         F.max(F.when(late, delay)).alias("max_delay_hours"),
     )
+
+
+def season_of(date_col: str = "Date") -> Column:
+    """Season label of a match date: seasons run August to May, so a match in
+    2001-03 belongs to '2000-01'."""
+    d = F.col(date_col)
+    start = F.when(F.month(d) >= 8, F.year(d)).otherwise(F.year(d) - 1)
+    return F.concat(start.cast("string"), F.lit("-"), F.lpad(((start + 1) % 100).cast("string"), 2, "0"))
+
+
+def pair_profile_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    """The pair-profile rule per ordered pair and season, with the number of
+    complete meetings, so a forecast can weigh recent meetings above old ones."""
+    comp = complete_history(spark, folder).withColumn("season", season_of())
+    return P.profile_by_type(comp, S.PAIR + ["season"], S.INT_COLUMNS + S.DOUBLE_COLUMNS + ["Div", "HTR"], "matches")
+
+
+def referee_card_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per referee as written (complete rows naming one): matches, and yellow
+    and red cards per match for both sides together."""
+    comp = complete_history(spark, folder).where(F.col("Referee").isNotNull())
+    return comp.groupBy("Referee").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.avg(F.col("HY") + F.col("AY")).alias("yellow_per_match"),
+        F.avg(F.col("HR") + F.col("AR")).alias("red_per_match"),
+    )

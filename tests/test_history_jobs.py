@@ -11,6 +11,7 @@ JOBS = [
     "most_common_score_per_pair", "pair_profile_all_pairs", "pair_int_modes", "pair_double_means",
     "league_profiles", "home_team_profiles", "preview_first_rows", "head_to_head_history",
     "pair_profile_requested", "pair_profile_one_pair", "request_readiness", "late_requests",
+    "pair_profile_by_season", "referee_card_rates",
 ]
 
 
