@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit -m matchcast pair_profile_all_pairs /data/football --out /data/out/profiles
+    spark-submit --py-files matchcast.zip matchcast/__main__.py pair_profile_all_pairs /data/football --out /data/out/profiles
     python -m matchcast forecast_requested_pairs /data/football --show 20
 
 The job's result is written as Parquet to ``--out`` (refusing to overwrite) or
