@@ -12,18 +12,20 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from matchcast.plans import forecasting, history, ingest, modeling
 
 
 def jobs() -> dict:
-    """Every job of the plans modules: public functions of (spark, folder)."""
+    """Every job of the plans modules: public functions of (spark, folder)
+    that return a DataFrame."""
     found = {}
     for module in (history, modeling, forecasting, ingest):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and params[:2] == ["spark", "folder"] and not name.startswith("_"):
+            sig = inspect.signature(fn)
+            if (fn.__module__ == module.__name__ and list(sig.parameters)[:2] == ["spark", "folder"]
+                    and not name.startswith("_") and sig.return_annotation in ("DataFrame", DataFrame)):
                 found[name] = fn
     return found
 
