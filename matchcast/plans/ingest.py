@@ -60,10 +60,23 @@ def quarantined_rows(lines: DataFrame, suffix: str = SF.SEASON_SUFFIX) -> DataFr
 def ingest(lines: DataFrame, path: str, quarantine_path: str | None = None,
            suffix: str = SF.SEASON_SUFFIX) -> DataFrame:
     """Write the cleaned table to ``path`` (failing if it exists) and, if
-    asked, the dropped lines beside it; returns the table read back."""
-    parquet.write_new(clean_rows(lines, suffix), path)
-    if quarantine_path:
-        parquet.write_new(quarantined_rows(lines, suffix), quarantine_path)
+    asked, the dropped lines beside it; returns the table read back.
+
+    With a quarantine, the season lines are parsed and typed once: the typed
+    rows are kept (memory, then disk) for the two writes and released after.
+    """
+    if not quarantine_path:
+        parquet.write_new(clean_rows(lines, suffix), path)
+        return lines.sparkSession.read.parquet(path)
+    typed = typed_rows(lines, suffix)
+    cols = value_columns(typed)
+    flagged = typed.withColumn("bad_columns", clean.bad_columns(cols)).persist()
+    try:
+        complete = flagged.where(F.size("bad_columns") == 0).select(*[S.c(n) for n in cols])
+        parquet.write_new(complete, path)
+        parquet.write_new(flagged.where(F.size("bad_columns") > 0).select(*KEYS, "bad_columns"), quarantine_path)
+    finally:
+        flagged.unpersist()
     return lines.sparkSession.read.parquet(path)
 
 

@@ -241,5 +241,8 @@ def test_quarantine_written_beside_table(spark, scratch):
     path = os.path.join(scratch, "table")
     out = ingest.quarantine_incomplete_lines(spark, d, path)
     assert os.path.isdir(path) and os.path.isdir(ingest.quarantine_path_for(path))
-    _, quarantine, _ = brute_clean(d)
+    kept, quarantine, _ = brute_clean(d)
     assert out.count() == len(quarantine)
+    table = spark.read.parquet(path)
+    assert table.columns == S.CLEAN_COLUMNS
+    assert sorted(map(_key, table.collect())) == sorted(map(_key, kept))
