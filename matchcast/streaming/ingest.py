@@ -33,8 +33,8 @@ def read_line_feed(spark: SparkSession, landing: str, files_per_batch: int | Non
 
 def clean_batch(lines: DataFrame, suffix: str = SF.SEASON_SUFFIX) -> DataFrame:
     """The complete typed rows of one batch of whole season files."""
-    heads = SF.parsed_headers(lines, suffix)
     width = SF.header_width(lines, suffix)
+    heads = SF.parsed_headers(lines, suffix, width)
     wanted = [_RAW.get(n, n) for n in S.CLEAN_COLUMNS]
     positions = heads.select("file_path", F.array(*[
         F.array_position(F.col("names"), F.lit(n)).cast("int") for n in wanted]).alias("pos"))
