@@ -14,23 +14,28 @@ def write_new(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (any Hadoop-supported store)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing exists there. Any
+    other failure (for instance a folder that holds no table) is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def materialize_if_absent(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Read the table at ``path``; only when the path is absent, call ``build``
     and write its result there first. An existing table is never refreshed,
     and ``build`` (which reads the season files) is not called for it."""
-    if not path_exists(spark, path):
-        try:
-            write_new(build(), path)
-        except AnalysisException as err:
-            # Another writer created the table meanwhile: keep theirs.
-            if "PATH_ALREADY_EXISTS" not in str(err) and not path_exists(spark, path):
-                raise
+    existing = read_if_present(spark, path)
+    if existing is not None:
+        return existing
+    try:
+        write_new(build(), path)
+    except AnalysisException as err:
+        # Another writer created the table meanwhile: keep theirs.
+        if err.getCondition() != "PATH_ALREADY_EXISTS":
+            raise
     return spark.read.parquet(path)
