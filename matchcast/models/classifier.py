@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import IndexToString, StringIndexerModel
+from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,6 +111,33 @@ def score(model: PipelineModel, rows: DataFrame, keep: list[str], dtype: str = "
                          F.col("predictedLabel").alias("predicted"))
 
 
+def score_all(model: PipelineModel, rows: DataFrame, keep: list[str], valid: Column,
+              dtype: str = "double") -> DataFrame:
+    """Score every row in one pass, keeping rows the model cannot score.
+
+    The category indexer and the assembler run as lenient copies (an unknown
+    value gets the spare index, a missing number NaN); probabilities are null
+    where ``valid`` is false or a category value is outside its vocabulary.
+    Rows are never dropped, so callers need no second branch (and no second
+    scan) to carry rows without a forecast.
+    """
+    indexer = next(st for st in model.stages
+                   if isinstance(st, StringIndexerModel) and st.getOutputCol() != "label")
+    stages = []
+    for st in model.stages:
+        if st is indexer or isinstance(st, VectorAssembler):
+            st = st.copy().setHandleInvalid("keep")
+        stages.append(st)
+    known = valid
+    for out_col, labels in zip(indexer.getOutputCols(), indexer.labelsArray):
+        known = known & (F.col(out_col) < F.lit(float(len(labels))))
+    scored = PipelineModel(stages).transform(rows)
+    probs = probability_columns(model, dtype=dtype)
+    flagged = scored.select(*[S.c(n) for n in keep], *probs, known.alias("__known"))
+    return flagged.select(*[S.c(n) for n in keep],
+                          *[F.when(F.col("__known"), F.col("p_" + o)).alias("p_" + o) for o in S.OUTCOMES])
+
+
 def coefficients(spark: SparkSession, model: PipelineModel, spec: FeatureSpec = FULL) -> DataFrame:
     """One row per class label and term (features, then 'intercept'), on the
     original feature scale. The parameters are a small fixed-size matrix."""

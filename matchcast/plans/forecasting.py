@@ -34,8 +34,7 @@ def forecast_requests(model: PipelineModel, complete: DataFrame, requests: DataF
     reqs = requests.select("request_id", S.HOME, S.AWAY).distinct()
     pairs = reqs.select(S.HOME, S.AWAY).distinct()
     prof = profiles_for_pairs(complete, pairs)
-    scored = score_profiles(model, prof.where(F.col("history_rows") > 0))
-    per_pair = prof.select(*S.PAIR, "history_rows").join(scored, on=S.PAIR, how="left")
+    per_pair = M.score_all(model, prof, S.PAIR + ["history_rows"], F.col("history_rows") > 0)
     out = reqs.join(per_pair, on=S.PAIR, how="left")
     return out.select("request_id", S.HOME, S.AWAY,
                       F.coalesce(F.col("history_rows"), F.lit(0)).cast("bigint").alias("history_rows"),

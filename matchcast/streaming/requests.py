@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from matchcast import schema as S
 from matchcast.operators import profiles as P
-from matchcast.plans.forecasting import score_profiles
+from matchcast.models import classifier as M
 from matchcast.streaming.sinks import start_append
 
 
@@ -26,8 +26,7 @@ def scored_pairs(model: PipelineModel, complete: DataFrame) -> DataFrame:
     """Every pair with history: history_rows and its outcome probabilities
     (null when the model does not know a team)."""
     prof = P.pair_profiles(complete, with_count="history_rows")
-    scored = score_profiles(model, prof)
-    return prof.select(*S.PAIR, "history_rows").join(scored, on=S.PAIR, how="left")
+    return M.score_all(model, prof, S.PAIR + ["history_rows"], F.lit(True))
 
 
 def read_request_stream(spark: SparkSession, landing: str, schema: StructType) -> DataFrame:

@@ -201,3 +201,19 @@ def test_feature_leakage_gap_is_consistent(spark):
         assert r.test_rows == full[div].test_rows
         assert abs(r.full_accuracy - full[div].accuracy) < 1e-12
         assert abs(r.gap - (r.full_accuracy - r.pre_match_accuracy)) < 1e-12
+
+
+def test_score_all_equals_strict_scoring_and_keeps_unknown_rows(spark, fitted):
+    from matchcast.operators import profiles as P
+
+    d, model, rows = fitted
+    prof = P.pair_profiles(modeling.complete_history(spark, d), with_count="history_rows")
+    strangers = prof.limit(3).withColumn("HomeTeam", F.concat(F.lit("Nobody "), F.col("HomeTeam")))
+    both = prof.unionByName(strangers)
+    lenient = {(r.HomeTeam, r.AwayTeam): r for r in M.score_all(model, both, S.PAIR, F.lit(True)).collect()}
+    strict = {(r.HomeTeam, r.AwayTeam): r for r in M.score(model, prof, S.PAIR).collect()}
+    assert len(lenient) == both.count()
+    for key, r in strict.items():
+        assert all(abs(lenient[key]["p_" + o] - r["p_" + o]) < 1e-12 for o in S.OUTCOMES)
+    unknown = [r for k, r in lenient.items() if k[0].startswith("Nobody ")]
+    assert len(unknown) == 3 and all(r.p_H is None and r.p_D is None and r.p_A is None for r in unknown)
