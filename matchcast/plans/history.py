@@ -135,18 +135,22 @@ def pair_profile_one_pair(spark: SparkSession, folder: str, home: str | None = N
 
 def request_readiness(spark: SparkSession, folder: str) -> DataFrame:
     """Per distinct request: complete history rows of its pair and whether both
-    teams occur on their side in some complete row."""
+    teams occur on their side in some complete row.
+
+    The history is read once: the per-pair counts feed the pair lookup and,
+    summed per team, the two team lookups (Spark reuses the counts' shuffle).
+    """
     comp = complete_history(spark, folder)
     reqs = tables.fixture_requests(spark, folder).select("request_id", S.HOME, S.AWAY).distinct()
     counts = P.pair_match_counts(comp).withColumnRenamed("matches", "history_rows")
-    homes = comp.select(S.HOME).distinct().withColumn("home_known", F.lit(True))
-    aways = comp.select(S.AWAY).distinct().withColumn("away_known", F.lit(True))
+    homes = counts.groupBy(S.HOME).agg(F.sum("history_rows").alias("home_rows"))
+    aways = counts.groupBy(S.AWAY).agg(F.sum("history_rows").alias("away_rows"))
     out = (reqs.join(counts, on=S.PAIR, how="left")
                .join(homes, on=S.HOME, how="left")
                .join(aways, on=S.AWAY, how="left"))
     hist = F.coalesce(F.col("history_rows"), F.lit(0)).cast("bigint")
-    home_known = F.coalesce(F.col("home_known"), F.lit(False))
-    away_known = F.coalesce(F.col("away_known"), F.lit(False))
+    home_known = F.col("home_rows").isNotNull()
+    away_known = F.col("away_rows").isNotNull()
     return out.select(
         "request_id",
         hist.alias("history_rows"),

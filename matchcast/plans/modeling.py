@@ -189,33 +189,48 @@ def weakly_regularized_model_accuracy(spark: SparkSession, folder: str) -> DataF
 def majority_baseline_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy of always predicting the most frequent training result.
 
-    Rows are first reduced to counts per split and result, a table bounded by
-    the number of results; the rest works on that."""
-    counts = split_rows(spark, folder).groupBy(SPLIT, S.LABEL).agg(F.count(F.lit(1)).alias("n"))
-    majority = train_rows(counts).agg(
-        F.min_by(S.c(S.LABEL), F.struct(-F.col("n"), S.c(S.LABEL))).alias("majority_label"))
-    tests = test_rows(counts)
-    joined = majority.join(F.broadcast(tests), on=F.lit(True), how="left")
-    out = joined.groupBy("majority_label").agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("test_rows"),
-        F.coalesce(F.sum(F.when(F.col(S.LABEL) == F.col("majority_label"), F.col("n"))), F.lit(0)).alias("hits"),
-    )
-    return out.select("majority_label", "test_rows", (F.col("hits") / F.col("test_rows")).alias("accuracy"))
+    One pass counts train and test rows per result; the rest works on that
+    table, bounded by the number of results."""
+    is_train = F.col(SPLIT) == TRAIN
+    per_label = split_rows(spark, folder).groupBy(S.LABEL).agg(
+        F.count(F.when(is_train, 1)).alias("n_train"),
+        F.count(F.when(~is_train, 1)).alias("n_test"))
+    summary = per_label.agg(
+        F.min_by(S.c(S.LABEL), F.when(F.col("n_train") > 0, F.struct(-F.col("n_train"), S.c(S.LABEL))))
+         .alias("majority_label"),
+        F.sum("n_test").alias("test_rows"),
+        F.collect_list(F.struct(S.c(S.LABEL).alias("result"), F.col("n_test").alias("n"))).alias("tests"))
+    hits = F.aggregate(F.filter("tests", lambda t: t["result"] == F.col("majority_label")),
+                       F.lit(0).cast("bigint"), lambda acc, t: acc + t["n"])
+    return summary.select("majority_label", F.col("test_rows").cast("bigint").alias("test_rows"),
+                          (hits / F.col("test_rows")).alias("accuracy"))
 
 
 def pair_mode_baseline_accuracy(spark: SparkSession, folder: str) -> DataFrame:
-    """Accuracy of predicting each pair's most frequent training result."""
-    rows = split_rows(spark, folder)
-    guess = P.most_common_result_per_pair(train_rows(rows)).select(
-        *S.PAIR, F.col(S.LABEL).alias("guess"))
-    tests = test_rows(rows).select(*S.PAIR, S.LABEL).join(guess, on=S.PAIR, how="left")
+    """Accuracy of predicting each pair's most frequent training result.
+
+    One pass over the history counts train and test rows per pair and result;
+    the guesses and the score come from that table, whose size is bounded by
+    pairs times results.
+    """
+    is_train = F.col(SPLIT) == TRAIN
+    counts = split_rows(spark, folder).groupBy(*S.PAIR, S.LABEL).agg(
+        F.count(F.when(is_train, 1)).alias("n_train"),
+        F.count(F.when(~is_train, 1)).alias("n_test"))
+    per_pair = counts.groupBy(*S.PAIR).agg(
+        F.min_by(S.c(S.LABEL), F.when(F.col("n_train") > 0, F.struct(-F.col("n_train"), S.c(S.LABEL))))
+         .alias("guess"),
+        F.collect_list(F.struct(S.c(S.LABEL).alias("result"), F.col("n_test").alias("n"))).alias("tests"))
+    cells = per_pair.select("guess", F.explode("tests").alias("t"))
     covered = F.col("guess").isNotNull()
-    out = tests.agg(
-        F.count(F.lit(1)).alias("test_rows"),
-        F.count(F.when(covered, 1)).alias("covered"),
-        F.count(F.when(covered & (F.col("guess") == F.col(S.LABEL)), 1)).alias("hits"),
+    out = cells.agg(
+        F.sum("t.n").alias("test_rows"),
+        F.sum(F.when(covered, F.col("t.n")).otherwise(0)).alias("covered"),
+        F.sum(F.when(covered & (F.col("t.result") == F.col("guess")), F.col("t.n")).otherwise(0)).alias("hits"),
     )
-    return out.select("test_rows", "covered", (F.col("hits") / F.col("covered")).alias("accuracy"))
+    return out.select(F.coalesce(F.col("test_rows"), F.lit(0)).cast("bigint").alias("test_rows"),
+                      F.col("covered").cast("bigint").alias("covered"),
+                      (F.col("hits") / F.col("covered")).alias("accuracy"))
 
 
 def closed_form_halftime_model(spark: SparkSession, folder: str) -> DataFrame:
