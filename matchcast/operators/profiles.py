@@ -136,10 +136,10 @@ def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("n")))
 
 
-def most_rows_pair(complete: DataFrame) -> DataFrame:
-    """One row: the ordered pair with most complete rows, ties to the smallest
-    (HomeTeam, AwayTeam)."""
-    counts = pair_match_counts(complete)
-    best = counts.agg(F.min_by(F.struct(*S.PAIR), F.struct(-F.col("matches"), *S.PAIR)).alias("p"))
-    return best.select(F.col("p.HomeTeam").alias(S.HOME), F.col("p.AwayTeam").alias(S.AWAY)).where(
-        F.col(S.HOME).isNotNull())
+def busiest_pair_profile(complete: DataFrame) -> DataFrame:
+    """The profile of the ordered pair with most complete rows, ties to the
+    smallest (HomeTeam, AwayTeam), from one scan: all pairs are profiled with
+    their counts and the top one is taken (a top-1 per task, then merged)."""
+    prof = pair_profiles(complete, with_count="matches")
+    top = prof.orderBy(F.col("matches").desc(), c(S.HOME), c(S.AWAY)).limit(1)
+    return top.drop("matches")

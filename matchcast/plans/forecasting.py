@@ -62,9 +62,10 @@ def forecast_pair(model: PipelineModel, complete: DataFrame, home: str | None =
         rows = complete.where((S.c(S.HOME) == F.lit(home)) & (S.c(S.AWAY) == F.lit(away)))
         if rows.limit(1).count() == 0:
             raise ValueError(f"no complete history for {home!r} v {away!r}")
+        profile = P.pair_profiles(rows)
     else:
-        rows = complete.join(F.broadcast(P.most_rows_pair(complete)), on=S.PAIR, how="left_semi")
-    scored = score_profiles(model, P.pair_profiles(rows))
+        profile = P.busiest_pair_profile(complete)
+    scored = score_profiles(model, profile)
     cells = F.explode(F.array(*[
         F.struct(F.lit(o).alias("outcome"), F.col("p_" + o).cast("float").alias("probability"))
         for o in S.OUTCOMES
@@ -90,8 +91,7 @@ def app_run(spark: SparkSession, season_folder: str, table_path: str, models_roo
 
     table = materialize_match_table(spark, season_folder, table_path)
     model = M.load(models_root, model_name)
-    pair = F.broadcast(P.most_rows_pair(table))
-    scored = score_profiles(model, P.pair_profiles(table.join(pair, on=S.PAIR, how="left_semi")))
+    scored = score_profiles(model, P.busiest_pair_profile(table))
     rows = table.agg(F.count(F.lit(1)).alias("match_rows"))
     # Both sides are single-row aggregates.
     out = F.broadcast(rows).join(scored, on=F.lit(True), how="inner")

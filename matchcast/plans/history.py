@@ -122,15 +122,13 @@ def pair_profile_one_pair(spark: SparkSession, folder: str, home: str | None = N
     """Profile of one ordered pair; by default the pair with most complete rows.
 
     An explicit pair becomes an equality filter pushed into the Parquet scan.
-    The default pair is found by a global aggregate and joined back as a
-    one-row table, so no value passes through the driver.
+    The default pair comes from profiling every pair in one scan and taking
+    the one with most rows, so no value passes through the driver.
     """
     comp = complete_history(spark, folder)
     if home is not None and away is not None:
-        rows = comp.where((c(S.HOME) == F.lit(home)) & (c(S.AWAY) == F.lit(away)))
-    else:
-        rows = comp.join(F.broadcast(P.most_rows_pair(comp)), on=S.PAIR, how="left_semi").select(*comp.columns)
-    return P.pair_profiles(rows)
+        return P.pair_profiles(comp.where((c(S.HOME) == F.lit(home)) & (c(S.AWAY) == F.lit(away))))
+    return P.busiest_pair_profile(comp)
 
 
 def request_readiness(spark: SparkSession, folder: str) -> DataFrame:
