@@ -187,15 +187,16 @@ def test_real_folder_is_read_per_header(spark, scratch):
         "3.CSV": "x,y\n9,9\n",
         "_4.csv": "x,y\n8,8\n",
         "5.csv.bak": "x,y\n7,7\n",
+        "a+b %25 c.csv": "x,y\n3,4\n",
     }
     for name, text in files.items():
         with open(os.path.join(folder, name), "w", newline="") as fh:
             fh.write(text)
     lines = SF.read_season_folder(spark, folder)
     paths = sorted(r.path for r in SF.list_season_files(lines).collect())
-    assert [p.rsplit("landing", 1)[1] for p in paths] == ["/1.csv", "/a b/c/2.csv"]
+    assert [p.rsplit("landing", 1)[1] for p in paths] == ["/1.csv", "/a b/c/2.csv", "/a+b %25 c.csv"]
     from matchcast.operators.union import stack_season_lines
-    assert sorted((r.x, r.y) for r in stack_season_lines(lines).collect()) == [("1", "2"), ("10", "20")]
+    assert sorted((r.x, r.y) for r in stack_season_lines(lines).collect()) == [("1", "2"), ("10", "20"), ("3", "4")]
 
 
 def test_union_common_columns_of_tables(spark):
