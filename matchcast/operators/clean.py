@@ -45,6 +45,19 @@ def cast_columns(df: DataFrame, ints: list[str] = S.INT_COLUMNS, doubles: list[s
     )
 
 
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """Compute each row's columns once before filtering on them.
+
+    Catalyst pushes a filter below the projection that computes its columns
+    and copies the expressions into it, so the 49 casts of a season row would
+    run twice and the fused code would outgrow the JVM's method size limit.
+    Passing the row through a single-row generator (``inline``) is a boundary
+    filters are not pushed across. Use it only on computed columns: on a
+    plain table it would stop filters from reaching the scan.
+    """
+    return df.select(F.inline(F.array(F.struct(*[c(n) for n in df.columns]))))
+
+
 def incomplete(name: str, doubles: set[str]) -> Column:
     """True when the column is null, or NaN for a double column."""
     cond = c(name).isNull()

@@ -46,7 +46,7 @@ def stack_season_lines(lines: DataFrame, preferred: list[str] | None = None,
     Spark broadcasts that table when its runtime size allows and otherwise
     sort-merge joins on file_path, splitting a skewed file if needed.
     """
-    heads = SF.parsed_headers(lines, suffix)
+    heads = SF.checkpointed_headers(lines, suffix)
     files, width, stats = SF.header_summary(heads)
     if files == 0:
         raise ValueError("no season file to read")

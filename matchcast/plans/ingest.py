@@ -47,14 +47,15 @@ def clean_rows(lines: DataFrame, suffix: str = SF.SEASON_SUFFIX) -> DataFrame:
     """The cleaned match table: complete typed rows, ints, doubles, then text."""
     typed = typed_rows(lines, suffix)
     cols = value_columns(typed)
-    return clean.drop_incomplete(typed, cols).select(*[S.c(n) for n in cols])
+    return clean.drop_incomplete(clean.evaluate_once(typed.select(*[S.c(n) for n in cols])), cols)
 
 
 def quarantined_rows(lines: DataFrame, suffix: str = SF.SEASON_SUFFIX) -> DataFrame:
     """Data lines that ingest drops: file_path, line_no, bad_columns."""
     typed = typed_rows(lines, suffix)
     bad = clean.bad_columns(value_columns(typed))
-    return typed.select(*KEYS, bad.alias("bad_columns")).where(F.size("bad_columns") > 0)
+    flagged = clean.evaluate_once(typed.select(*KEYS, bad.alias("bad_columns")))
+    return flagged.where(F.size("bad_columns") > 0)
 
 
 def ingest(lines: DataFrame, path: str, quarantine_path: str | None = None,

@@ -104,24 +104,42 @@ def header_width(lines: DataFrame, suffix: str = SEASON_SUFFIX) -> int:
     return int(width or 1)
 
 
-def parsed_headers(lines: DataFrame, suffix: str = SEASON_SUFFIX, width: int | None = None) -> DataFrame:
-    """One row per listed file: file_path, its column names and field count.
+def headers_to_names(heads: DataFrame, width: int) -> DataFrame:
+    """From (file_path, header) rows: file_path, the file's column names and
+    its field count, parsing headers with at most ``width`` cells.
 
-    Headers are parsed before the per-file aggregation, which materializes
-    the cells; the name rules then read them as a plain column instead of
+    Headers are parsed before a per-file aggregation, which materializes the
+    cells; the name rules then read them as a plain column instead of
     re-parsing the header for every cell they look at.
     """
-    width = width or header_width(lines, suffix)
-    heads = (listed_lines(lines, suffix).where(F.col("line_no") == 1)
-             .select("file_path", F.col("line").alias("header")))
-    heads = heads.withColumn("width", F.least(field_count(F.col("header")), F.lit(width)))
-    parsed = with_csv_fields(heads, "header", width, "cells")
+    counted = heads.select("file_path", "header", field_count(F.col("header")).alias("width"))
+    parsed = with_csv_fields(counted, "header", width, "cells")
     per_file = parsed.groupBy("file_path", "header").agg(
         F.first("cells").alias("cells"), F.first("width").alias("width"))
-    trimmed = per_file.select("file_path", "width", F.slice("cells", 1, F.col("width")).alias("cells"))
+    trimmed = per_file.select("file_path", "width",
+                              F.slice("cells", 1, F.least(F.col("width"), F.lit(width))).alias("cells"))
     return trimmed.select("file_path", safe_names(F.col("cells")).alias("names"), "width")
 
 
+def parsed_headers(lines: DataFrame, suffix: str = SEASON_SUFFIX, width: int | None = None) -> DataFrame:
+    """One row per listed file: file_path, its column names and field count."""
+    return headers_to_names(header_lines(lines, suffix), width or header_width(lines, suffix))
+
+
+def checkpointed_headers(lines: DataFrame, suffix: str = SEASON_SUFFIX) -> DataFrame:
+    """:func:`parsed_headers` from one read of the lines: the header rows (one
+    per file) are saved in the session's shared checkpoint folder, the widest
+    header is read off that small table, and the names are parsed from it. Header
+    discovery and the join to the data lines then never read the lines again.
+    """
+    from matchcast.session import checkpoint_root
+
+    checkpoint_root(lines.sparkSession)
+    heads = header_lines(lines, suffix).checkpoint()
+    width = heads.agg(F.max(field_count(F.col("header")))).first()[0]
+    return headers_to_names(heads, int(width or 1))
+
+
 def header_summary(heads: DataFrame) -> tuple[int, int, list[tuple[str, int, int]]]:
     """Number of files, widest header, and per column name the files having it
     and its position in the first file (by path) that has it.
@@ -153,7 +171,7 @@ def scan_cells(lines: DataFrame, suffix: str = SEASON_SUFFIX) -> DataFrame:
     """One row per data line and header field: file_path, line_no,
     column_name, value (unquoted, untrimmed, or null). Values are always
     taken under the line's own file header."""
-    heads = parsed_headers(lines, suffix)
+    heads = checkpointed_headers(lines, suffix)
     _, width, _ = header_summary(heads)
     data = data_lines(lines, width, suffix)
     joined = data.join(heads.select("file_path", "names"), on="file_path", how="inner")

@@ -42,7 +42,7 @@ def clean_batch(lines: DataFrame, suffix: str = SF.SEASON_SUFFIX) -> DataFrame:
     values = [F.when(F.col("pos")[i] > 0, F.element_at(F.col("fields"), F.greatest(F.col("pos")[i], F.lit(1))))
               .alias(n) for i, n in enumerate(S.CLEAN_COLUMNS)]
     typed = clean.cast_columns(data.select(*values), drop=[])
-    return clean.drop_incomplete(typed, S.CLEAN_COLUMNS)
+    return clean.drop_incomplete(clean.evaluate_once(typed), S.CLEAN_COLUMNS)
 
 
 def batch_writer(path: str, suffix: str = SF.SEASON_SUFFIX):
