@@ -38,7 +38,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to show when --out is not given")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"matchcast {args.job}").getOrCreate()
+    # A batch run needs no web UI; it opens no port for one.
+    spark = (SparkSession.builder.appName(f"matchcast {args.job}")
+             .config("spark.ui.enabled", "false").getOrCreate())
     result = available[args.job](spark, args.folder)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
