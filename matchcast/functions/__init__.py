@@ -1,0 +1 @@
+"""Column expressions: numeric-text casts, the split key, profile aggregates."""
