@@ -23,15 +23,8 @@ SEASON_SUFFIX = ".csv"
 LINE_COLUMNS = ["file_path", "modified_at", "line_no", "line"]
 
 
-def read_season_folder(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
-    """Lines of every file under ``root`` whose name matches ``glob``.
-
-    Each file is read whole (season files hold a few hundred lines) and split
-    into numbered lines, so a file's header always travels with its rows.
-    Names starting with '_' or '.' are hidden, as everywhere in Spark.
-    """
-    files = (spark.read.format("text").option("wholetext", True)
-             .option("recursiveFileLookup", True).option("pathGlobFilter", glob).load(root))
+def _whole_files_to_lines(files: DataFrame) -> DataFrame:
+    """Rows of whole files (``value`` plus the file metadata) to numbered lines."""
     raw_path = F.col("_metadata.file_path")
     # File paths arrive URI-encoded (a space as %20); '+' is kept literal.
     path = F.url_decode(F.regexp_replace(raw_path, r"\+", "%2B"))
@@ -43,6 +36,32 @@ def read_season_folder(spark: SparkSession, root: str, glob: str = "*.csv") -> D
                       text.alias("line"))
 
 
+def read_season_folder(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
+    """Lines of every file under ``root`` whose name matches ``glob``.
+
+    Each file is read whole (season files hold a few hundred lines) and split
+    into numbered lines, so a file's header always travels with its rows.
+    Names starting with '_' or '.' are hidden, as everywhere in Spark.
+    """
+    files = (spark.read.format("text").option("wholetext", True)
+             .option("recursiveFileLookup", True).option("pathGlobFilter", glob).load(root))
+    return _whole_files_to_lines(files)
+
+
+def stream_season_folder(spark: SparkSession, landing: str, glob: str = "*.csv",
+                         files_per_batch: int | None = None) -> DataFrame:
+    """Lines of season files as they land in ``landing``, oldest first.
+
+    Like :func:`read_season_folder`, each file is read whole, so every
+    micro-batch holds complete files with their headers.
+    """
+    reader = (spark.readStream.format("text").option("wholetext", True)
+              .option("recursiveFileLookup", True).option("pathGlobFilter", glob))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _whole_files_to_lines(reader.load(landing))
+
+
 def listed_lines(lines: DataFrame, suffix: str = SEASON_SUFFIX) -> DataFrame:
     """Lines of the files an ingest reads: paths ending exactly in ``suffix``."""
     return lines.where(F.col("file_path").endswith(suffix))

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from compare import sf_dir
+from matchcast import schema as S
 from matchcast.plans.forecasting import forecast_requests
 from matchcast.plans.history import complete_history
 from matchcast.plans.modeling import result_model
@@ -49,3 +50,31 @@ def test_request_stream_forecasts_each_id_once(spark, scratch):
     batch = forecast_requests(model, complete_history(spark, d), reqs)
     key = lambda r: (r.request_id, r.history_rows, None if r.p_H is None else round(r.p_H, 9))
     assert sorted(map(key, got.collect())) == sorted(map(key, batch.collect()))
+
+
+def test_ingest_stream_of_csv_files(spark, scratch):
+    from matchcast.sources.season_files import stream_season_folder
+    from matchcast.streaming import ingest as SI
+
+    # Made-up season rows for the test; one team name holds a comma.
+    raw = {new: old for old, new in S.OVER_UNDER_RENAMES.items()}
+    header = ",".join(["Date"] + [raw.get(n, n) for n in S.CLEAN_COLUMNS])
+
+    def row(home, goals):
+        values = {n: "1" for n in S.INT_COLUMNS}
+        values.update({n: "2.5" for n in S.DOUBLE_COLUMNS})
+        values.update(FTHG=str(goals), Div="L1", HomeTeam=home, AwayTeam="Away FC", FTR="H", HTR="D")
+        return ",".join(["01/09/20"] + [f'"{values[n]}"' if "," in values[n] else values[n] for n in S.CLEAN_COLUMNS])
+
+    landing, out, ckpt = (os.path.join(scratch, n) for n in ("landing", "out", "ckpt"))
+    os.makedirs(os.path.join(landing, "2020"))
+    with open(os.path.join(landing, "2020", "L1.csv"), "w") as fh:
+        fh.write("\n".join([header, row("Oak, United", 2), row("Elm", 3), ""]))
+    SI.run_ingest(stream_season_folder(spark, landing), out, ckpt).awaitTermination()
+    with open(os.path.join(landing, "2020", "L1-b.csv"), "w") as fh:
+        fh.write("\n".join([header, row("Ash", 1), ",".join([""] * 55)]))
+    with open(os.path.join(landing, "notes.txt"), "w") as fh:
+        fh.write("not a season file\n")
+    SI.run_ingest(stream_season_folder(spark, landing), out, ckpt).awaitTermination()
+    got = sorted((r.HomeTeam, r.FTHG, r.B365H) for r in SI.read_ingested(spark, out).collect())
+    assert got == [("Ash", 1, 2.5), ("Elm", 3, 2.5), ("Oak, United", 2, 2.5)]
