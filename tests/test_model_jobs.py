@@ -217,3 +217,24 @@ def test_score_all_equals_strict_scoring_and_keeps_unknown_rows(spark, fitted):
         assert all(abs(lenient[key]["p_" + o] - r["p_" + o]) < 1e-12 for o in S.OUTCOMES)
     unknown = [r for k, r in lenient.items() if k[0].startswith("Nobody ")]
     assert len(unknown) == 3 and all(r.p_H is None and r.p_D is None and r.p_A is None for r in unknown)
+
+
+def test_evaluations_agree_with_each_other(spark):
+    d = sf_dir("sf0.001")
+    confusion = modeling.confusion_counts(spark, d).collect()
+    balance = {r.FTR: r.n for r in modeling.split_class_balance(spark, d).collect() if r.split == "test"}
+    per_result = {}
+    for r in confusion:
+        per_result[r.FTR] = per_result.get(r.FTR, 0) + r.n
+    assert per_result == balance
+    overall = modeling.holdout_accuracy(spark, d).first()
+    assert overall.correct == sum(r.n for r in confusion if r.FTR == r.predicted)
+    assert overall.test_rows == sum(balance.values())
+    leagues = modeling.accuracy_by_league(spark, d).collect()
+    assert sum(r.test_rows for r in leagues) == overall.test_rows
+    weighted = sum(r.accuracy * r.test_rows for r in leagues) / overall.test_rows
+    assert abs(weighted - overall.accuracy) < 1e-12
+    scored = modeling.score_test_rows(spark, d).collect()
+    assert len(scored) == overall.test_rows
+    assert all(abs(r.p_H + r.p_D + r.p_A - 1) < 1e-9 for r in scored)
+    assert sum(r.predicted == r.FTR for r in scored) == overall.correct
