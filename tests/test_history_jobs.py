@@ -20,3 +20,15 @@ JOBS = [
 def test_job_matches_reference(spark, job, folder):
     d = sf_dir(folder)
     assert_same(getattr(history, job)(spark, d), d, reference_sql(job))
+
+
+def test_one_named_pair_equals_its_row_of_all_pairs(spark):
+    d = sf_dir("odd")
+    all_pairs = history.pair_profile_all_pairs(spark, d)
+    pick = all_pairs.orderBy("HomeTeam", "AwayTeam").first()
+    one = history.pair_profile_one_pair(spark, d, pick.HomeTeam, pick.AwayTeam).collect()
+    assert len(one) == 1
+    for name in all_pairs.columns:
+        a, b = one[0][name], pick[name]
+        assert a == b or (isinstance(a, float) and abs(a - b) < 1e-9), name
+    assert history.pair_profile_one_pair(spark, d, pick.AwayTeam + " (no such side)", pick.HomeTeam).count() == 0
