@@ -21,7 +21,6 @@ from matchcast.session import ensure_parallelism
 from matchcast.functions.split import TEST, TRAIN, split_label
 from matchcast.models import classifier as M
 from matchcast.models import features as FE
-from matchcast.operators import profiles as P
 from matchcast.plans.history import complete_history
 
 SPLIT = "split"
