@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from matchcast.llm.components import components
 from matchcast.llm.copies import with_first_copy
+from matchcast.llm.rows import settled
 
 COSINE = 0.95
 #: Vectors per cell aimed at, and per side of a block.
@@ -46,11 +47,11 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFr
     ).withColumns({
         "same1": F.when(F.col("vector").isNull(), F.col("vec_id")).otherwise(F.xxhash64("vector")),
         "same2": F.when(F.col("vector").isNull(), 0).otherwise(F.xxhash64(F.lit(1), "vector"))})
-    copies = with_first_copy(keyed, "vec_id").select(
+    copies = settled(with_first_copy(keyed, "vec_id").select(
         "vec_id", "first", "n_copies", F.col("vector").isNotNull().alias("sound"),
-        F.when(F.col("vec_id") == F.col("first"), F.col("vector")).alias("vector")).checkpoint()
+        F.when(F.col("vec_id") == F.col("first"), F.col("vector")).alias("vector")))
     distinct = copies.where("vector IS NOT NULL").select("vec_id", "n_copies", "vector").dropDuplicates(["vec_id"])
-    found = _linked(distinct, cosine).checkpoint()
+    found = settled(_linked(distinct, cosine))
 
     links = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     groups = components(found.select(F.col("vec_id").alias("a"), F.col("label").alias("b")))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchcast.llm.rows import settled
+
 
 def components(links: DataFrame) -> DataFrame:
     """Give every linked node the smallest node id it can reach.
@@ -18,7 +20,7 @@ def components(links: DataFrame) -> DataFrame:
     inside a tree disappear. The nodes left at least halve per round, and no
     task gathers a node's neighbours, however many there are.
     """
-    edges = links.select("a", "b").where("a <> b").distinct().checkpoint()
+    edges = settled(links.select("a", "b").where("a <> b").distinct())
     found: DataFrame | None = None
     while not edges.isEmpty():
         both = edges.union(edges.select("b", "a"))
@@ -26,15 +28,15 @@ def components(links: DataFrame) -> DataFrame:
         merged = _renamed(_renamed(edges, "a", ends), "b", ends).where("a <> b").distinct()
         found = ends.select("node", F.col("up").alias("component")) if found is None else (
             _renamed(found, "component", ends))
-        found, edges = found.checkpoint(), merged.checkpoint()
+        found, edges = settled(found), settled(merged)
     return found if found is not None else edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
 def _ends(pointers: DataFrame) -> DataFrame:
     """Follow pointers (node, up), each to a smaller node or itself, to their ends by doubling."""
-    pointers = pointers.checkpoint()
+    pointers = settled(pointers)
     while True:
-        further = _renamed(pointers.withColumn("before", F.col("up")), "up", pointers).checkpoint()
+        further = settled(_renamed(pointers.withColumn("before", F.col("up")), "up", pointers))
         pointers = further.select("node", "up")
         if further.where("up <> before").isEmpty():
             return pointers

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchcast.llm.rows import let, plain_text
+from matchcast.llm.rows import let, plain_text, settled
 
 #: A text fails as too short below this many words, and as repetitive if more
 #: than this share of its words stand in three-word windows it holds twice.
@@ -42,12 +42,12 @@ def judge_documents(docs: DataFrame, host: Column | None = None, max_host_rate:
         "doc_id", F.coalesce((host if host is not None else F.col("source")).cast("string"), F.lit("")).alias("host"),
         plain_text().alias("text")))
     # Narrow rows, used twice: for the hosts' rates and for the verdicts.
-    judged = measured.withColumns({
+    judged = settled(measured.withColumns({
         "base_failed": (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words")),
         "soft_failed": (100 * F.col("n_symbols") > MAX_SYMBOLS * F.col("n_words"))
         | (100 * F.col("n_dup_lines") > MAX_DUP_LINES * F.col("n_words"))
         | ~F.coalesce(F.try_divide("word_chars", "n_words"), F.lit(0)).between(*WORD_LENGTH),
-    }).checkpoint()
+    }))
     rates = host_rates(judged.groupBy("host").agg(
         F.count(F.lit(1)).alias("n_docs"), F.count_if(F.col("base_failed") | F.col("soft_failed")).alias("n_failed")))
     verdicts = rates.where(F.col("rate") >= max_host_rate).select((F.reverse("host")).alias("tsoh"), "rate")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from matchcast.llm.components import components
 from matchcast.llm.copies import with_first_copy
-from matchcast.llm.rows import plain_text
+from matchcast.llm.rows import plain_text, settled
 from matchcast.llm.word_hashes import WordHasher, in_small_groups, mixed, shingles
 
 WORDS = 5
@@ -42,11 +42,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     count as one document. An empty table gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), plain_text().alias("text")).where("doc_id IS NOT NULL")
-    signed = texts.mapInPandas(_signatures, "doc_id long, same1 long, same2 long, n_shingles int, bands array<long>").checkpoint()
-    copies = with_first_copy(signed, "doc_id").select(
-        "doc_id", "first", "n_shingles", F.when(F.col("doc_id") == F.col("first"), F.col("bands")).alias("bands")).checkpoint()
-    members = _shared(copies.where("bands IS NOT NULL AND n_shingles > 0").select(
-        F.col("doc_id").alias("doc"), "n_shingles", F.explode("bands").alias("bucket"))).checkpoint()
+    signed = settled(texts.mapInPandas(
+        _signatures, "doc_id long, same1 long, same2 long, n_shingles int, bands array<long>"))
+    copies = settled(with_first_copy(signed, "doc_id").select(
+        "doc_id", "first", "n_shingles", F.when(F.col("doc_id") == F.col("first"), F.col("bands")).alias("bands")))
+    members = settled(_shared(copies.where("bands IS NOT NULL AND n_shingles > 0").select(
+        F.col("doc_id").alias("doc"), "n_shingles", F.explode("bands").alias("bucket"))))
     classes = _classes(members, texts, similarity).select((-F.col("node")).alias("negated"), "component")
     return (
         copies.join(classes, -F.col("first") == F.col("negated"), "left")
@@ -64,8 +65,8 @@ def _shared(members: DataFrame) -> DataFrame:
 def _classes(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """(node, component) of documents linked by similar texts; see near_duplicate_classes for the rounds."""
     wanted = members.select("doc").distinct()
-    sets = texts.join(wanted, F.col("doc_id") == F.col("doc"), "left_semi").mapInPandas(
-        _shingle_sets, "doc long, shingles array<int>").checkpoint()
+    sets = settled(texts.join(wanted, F.col("doc_id") == F.col("doc"), "left_semi").mapInPandas(
+        _shingle_sets, "doc long, shingles array<int>"))
     none = members.select(F.col("doc").alias("a"), F.col("doc").alias("b")).where("a <> b")
     tried = links = none
     classes = components(none)
@@ -76,8 +77,8 @@ def _classes(members: DataFrame, texts: DataFrame, similarity: float) -> DataFra
             pairs = pairs.join(
                 classes.select((-F.col("node")).alias(f"not_{end}"), F.col("component").alias(f"class_{end}")),
                 -F.col(end) == F.col(f"not_{end}"), "left")
-        pairs = pairs.where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b").checkpoint()
-        found = _similar(pairs, sets, similarity).checkpoint()
+        pairs = settled(pairs.where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b"))
+        found = settled(_similar(pairs, sets, similarity))
         if found.isEmpty():
             return classes
         tried, links = tried.union(pairs), links.union(found)

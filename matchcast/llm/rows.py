@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchcast.session import fresh_dir
+
 ROW = "row"
 
 
@@ -39,3 +41,17 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     is not copied.
     """
     return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def settled(frame: DataFrame) -> DataFrame:
+    """Compute the rows once, as a table in the session's shared folder that goes when the session's JVM ends.
+
+    Later plans start from the table and its true size. A checkpoint would
+    keep the optimizer's estimates, which multiply with every join of a loop.
+    """
+    spark = frame.sparkSession
+    path = fresh_dir(spark, "settled")
+    frame.write.parquet(path)
+    written = spark._jvm.org.apache.hadoop.fs.Path(path)
+    written.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(written)
+    return spark.read.schema(frame.schema).parquet(path)
