@@ -142,7 +142,8 @@ def _document_counts(batches: Iterator[pd.DataFrame], vocabulary: frozenset[byte
         for text in batch["text"]:
             seen.update(vocabulary.intersection(_words(text)))
         seen[b""] += len(batch)
-    yield pd.DataFrame({"word": [w.decode() for w in seen], "n": list(seen.values())})
+    if seen:
+        yield pd.DataFrame({"word": [w.decode() for w in seen], "n": list(seen.values())})
 
 
 def _scanned(batches: Iterator[pd.DataFrame], index: _Index) -> Iterator[pd.DataFrame]:

@@ -45,7 +45,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, sample: int
     """
     chosen = labels.where(F.col(label).isin(0, 1)).select(F.col("doc_id").alias("labelled_id"), F.col(label).cast("int").alias("label"))
     chosen = chosen.orderBy(F.xxhash64("labelled_id"), "label").limit(sample)
-    return docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id")).select("doc_id", plain_text().alias("text"), "label")
+    texts = docs.select("doc_id", plain_text().alias("text"))
+    return texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id")).select("doc_id", "text", "label")
 
 
 def fit(labelled: DataFrame) -> SubwordModel:

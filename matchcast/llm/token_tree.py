@@ -17,7 +17,7 @@ Edit = tuple[int, int, str]
 
 #: Personal data and keys to blank, and what stands for them.
 REDACTIONS = (
-    (re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+"), "<email>"),
+    (re.compile(r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+"), "<email>"),
     (re.compile(r"\b(?:\d{1,3}\.){3}\d{1,3}\b"), "<address>"),
     (re.compile(r"\b(?:AKIA[0-9A-Z]{16}|(?:sk|ghp|gho)[-_][A-Za-z0-9_-]{16,})"), "<key>"),
     (re.compile(r"\+?\d[\d ()-]{7,}\d"), "<phone>"),
