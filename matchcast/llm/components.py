@@ -25,9 +25,9 @@ def components(links: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         both = edges.union(edges.select("b", "a"))
         ends = _ends(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("up")))
-        merged = _renamed(_renamed(edges, "a", ends), "b", ends).where("a <> b").distinct()
+        merged = renamed(renamed(edges, "a", ends), "b", ends).where("a <> b").distinct()
         found = ends.select("node", F.col("up").alias("component")) if found is None else (
-            _renamed(found, "component", ends))
+            renamed(found, "component", ends))
         found, edges = settled(found), settled(merged)
     return found if found is not None else edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
@@ -36,14 +36,14 @@ def _ends(pointers: DataFrame) -> DataFrame:
     """Follow pointers (node, up), each to a smaller node or itself, to their ends by doubling."""
     pointers = settled(pointers)
     while True:
-        further = settled(_renamed(pointers.withColumn("before", F.col("up")), "up", pointers))
+        further = settled(renamed(pointers.withColumn("before", F.col("up")), "up", pointers))
         pointers = further.select("node", "up")
         if further.where("up <> before").isEmpty():
             return pointers
 
 
-def _renamed(frame: DataFrame, column: str, pointers: DataFrame) -> DataFrame:
-    """``column`` replaced by where its node points; nodes without a pointer stay.
+def renamed(frame: DataFrame, column: str, pointers: DataFrame) -> DataFrame:
+    """``column`` replaced by where its node points, as (node, up) say; nodes without a pointer stay.
 
     The pointers' key is negated so that both sides are dealt anew and
     adaptive execution can split a node that occurs very often.

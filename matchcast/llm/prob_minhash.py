@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchcast.llm.components import components
+from matchcast.llm.components import components, renamed
 from matchcast.llm.copies import with_first_copy
 from matchcast.llm.rows import plain_text, settled
 from matchcast.llm.word_hashes import WordHasher, in_small_groups, mixed, shingles
@@ -32,8 +32,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
        their damped frequency. Texts with the same words are one from here on.
     2. Texts that agree in a band of the signature are candidates. Each band's
        bucket elects a hub, and members are compared with it, not with each
-       other; members outside the hub's class meet other hubs in further
-       rounds, until a round finds no new link.
+       other. Buckets whose members are now one class are done; the others
+       elect new hubs in further rounds, until a round finds no new link.
     3. A candidate counts if the exact similarity reaches the threshold.
 
     Words are runs of letters and digits in lower case. Texts of fewer than
@@ -67,51 +67,65 @@ def _classes(members: DataFrame, texts: DataFrame, similarity: float) -> DataFra
     wanted = members.select("doc").distinct()
     sets = settled(texts.join(wanted, F.col("doc_id") == F.col("doc"), "left_semi").mapInPandas(
         _shingle_sets, "doc long, shingles array<int>"))
-    none = members.select(F.col("doc").alias("a"), F.col("doc").alias("b")).where("a <> b")
-    tried = links = none
-    classes = components(none)
+    classes = wanted.select(F.col("doc").alias("node"), F.col("doc").alias("component"))
+    members = members.withColumn("class", F.col("doc"))
+    tried: DataFrame | None = None
     turn = 0
     while True:
-        pairs = _hub_pairs(members, turn, similarity).join(tried, ["a", "b"], "left_anti")
-        for end in ("a", "b"):
-            pairs = pairs.join(
-                classes.select((-F.col("node")).alias(f"not_{end}"), F.col("component").alias(f"class_{end}")),
-                -F.col(end) == F.col(f"not_{end}"), "left")
-        pairs = settled(pairs.where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b"))
+        pairs = _hub_pairs(members, turn, similarity)
+        pairs = settled(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
         found = settled(_similar(pairs, sets, similarity))
-        if found.isEmpty():
+        if not found.isEmpty():
+            merged = components(found.select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))).select(
+                "node", F.col("component").alias("up"))
+            classes = settled(renamed(classes, "component", merged))
+            members = settled(_unsettled(renamed(members, "class", merged)))
+        elif turn:
             return classes
-        tried, links = tried.union(pairs), links.union(found)
-        classes = components(links)
+        tried = pairs.select("a", "b") if tried is None else tried.union(pairs.select("a", "b"))
         turn += 1
 
 
+def _unsettled(members: DataFrame) -> DataFrame:
+    """Members of buckets that still hold documents of more than one class."""
+    mixed_buckets = members.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where(
+        "low <> high").select((-F.col("bucket")).alias("negated"))
+    return members.join(mixed_buckets, -F.col("bucket") == F.col("negated"), "left_semi")
+
+
 def _hub_pairs(members: DataFrame, turn: int, similarity: float) -> DataFrame:
-    """Each bucket's members beside its hub of this turn, if their sizes allow the similarity.
+    """(a, b, class_a, class_b) of members and their bucket's hub of this turn, if of two classes and of similar size.
 
-    First all buckets prefer the same documents, so that most copies meet one
-    hub once; later each bucket has an order of its own.
+    At first all buckets prefer the same documents, and each member meets only
+    the most preferred of its hubs: that joins most copies by one comparison
+    each. Later a member meets the hubs of all its buckets that are still of
+    several classes, and each bucket has an order of its own.
     """
     order = F.xxhash64("doc") if turn == 0 else F.xxhash64("doc", "bucket", F.lit(turn))
-    hubs = members.groupBy("bucket").agg(F.min(F.struct(order, "doc", "n_shingles")).alias("hub")).select(
-        (-F.col("bucket")).alias("negated"), F.col("hub.doc").alias("hub"), F.col("hub.n_shingles").alias("n_hub"))
-    return (
+    hubs = members.groupBy("bucket").agg(F.min(F.struct(order.alias("rank"), "doc", "n_shingles", "class")).alias("hub")).select(
+        (-F.col("bucket")).alias("negated"), "hub")
+    met = (
         members.join(hubs, -F.col("bucket") == F.col("negated"))
-        .where(F.col("doc") != F.col("hub"))
-        .where(F.least("n_shingles", "n_hub") >= similarity * F.greatest("n_shingles", "n_hub"))
-        .select(F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b")).distinct()
+        .where(F.col("class") != F.col("hub.class"))
+        .where(F.least("n_shingles", "hub.n_shingles") >= similarity * F.greatest("n_shingles", "hub.n_shingles"))
     )
+    if turn == 0:
+        met = met.groupBy("doc", "class").agg(F.min("hub").alias("hub"))
+    ends = F.array_sort(F.array(F.struct("doc", "class"), F.struct("hub.doc", "hub.class")))
+    return met.select(ends.alias("ends")).select(
+        F.col("ends")[0]["doc"].alias("a"), F.col("ends")[1]["doc"].alias("b"),
+        F.col("ends")[0]["class"].alias("class_a"), F.col("ends")[1]["class"].alias("class_b")).distinct()
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose exact Jaccard similarity reaches the threshold."""
+    """The classes of those pairs whose exact Jaccard similarity reaches the threshold."""
     one = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("of_a"))
     two = sets.select(F.col("doc").alias("b"), F.col("shingles").alias("of_b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
     return (
         pairs.join(one, "a").join(two, "b")
-        .select("a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("both"))
-        .where(F.col("common") >= similarity * (F.col("both") - F.col("common"))).select("a", "b")
+        .select("class_a", "class_b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("both"))
+        .where(F.col("common") >= similarity * (F.col("both") - F.col("common"))).select("class_a", "class_b")
     )
 
 
