@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssembler
@@ -164,6 +165,17 @@ def save(model: PipelineModel, root: str, name: str = DEFAULT_MODEL_NAME) -> str
     return path
 
 
+def is_saved(spark: SparkSession, root: str, name: str = DEFAULT_MODEL_NAME) -> bool:
+    """Whether there is a model of that name under ``root``."""
+    try:
+        spark.read.text(f"{model_path(root, name)}/metadata")
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
 def load(root: str, name: str = DEFAULT_MODEL_NAME) -> PipelineModel:
     """Load a model saved by :func:`save`; a missing model is an error."""
     return PipelineModel.load(model_path(root, name))

@@ -70,6 +70,13 @@ def home_team_profiles(complete: DataFrame) -> DataFrame:
     return profile_by_type(complete, [S.HOME], S.INT_COLUMNS + S.DOUBLE_COLUMNS + ["Div", "HTR"], "matches")
 
 
+def names_a_pair(home: str | None, away: str | None) -> bool:
+    """Whether a caller named a pair; naming only one team is an error."""
+    if (home is None) != (away is None):
+        raise ValueError("name both the home and the away team, or neither")
+    return home is not None
+
+
 def head_to_head(history: DataFrame, pairs: DataFrame) -> DataFrame:
     """Past meetings of the requested ordered pairs, return legs excluded.
 

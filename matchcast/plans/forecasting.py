@@ -41,15 +41,17 @@ def forecast_requests(model: PipelineModel, complete: DataFrame, requests: DataF
                       "p_H", "p_D", "p_A")
 
 
-def forecast_requested_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_requested_pairs(spark: SparkSession, folder: str, model_name: str = M.DEFAULT_MODEL_NAME,
+                             models_root: str | None = None) -> DataFrame:
     """Probabilities for every forecast request, with the saved result model."""
-    model = result_model(spark, folder)
+    model = result_model(spark, folder, model_name, models_root)
     return forecast_requests(model, complete_history(spark, folder), tables.fixture_requests(spark, folder))
 
 
-def outcome_probabilities_all_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def outcome_probabilities_all_pairs(spark: SparkSession, folder: str, model_name: str = M.DEFAULT_MODEL_NAME,
+                                    models_root: str | None = None) -> DataFrame:
     """Probabilities, as 32-bit floats, for every ordered pair with history."""
-    model = result_model(spark, folder)
+    model = result_model(spark, folder, model_name, models_root)
     return score_profiles(model, P.pair_profiles(complete_history(spark, folder)), dtype="float")
 
 
@@ -58,7 +60,7 @@ def forecast_pair(model: PipelineModel, complete: DataFrame, home: str | None =
     """Three rows (outcome, probability as float) for one ordered pair;
     by default the pair with most complete rows. A pair without history is
     an error."""
-    if home is not None and away is not None:
+    if P.names_a_pair(home, away):
         rows = complete.where((S.c(S.HOME) == F.lit(home)) & (S.c(S.AWAY) == F.lit(away)))
         if rows.limit(1).count() == 0:
             raise ValueError(f"no complete history for {home!r} v {away!r}")
@@ -74,8 +76,10 @@ def forecast_pair(model: PipelineModel, complete: DataFrame, home: str | None =
 
 
 def forecast_single_pair(spark: SparkSession, folder: str, home: str | None = None,
-                         away: str | None = None) -> DataFrame:
-    model = result_model(spark, folder)
+                         away: str | None = None, model_name: str = M.DEFAULT_MODEL_NAME,
+                         models_root: str | None = None) -> DataFrame:
+    P.names_a_pair(home, away)
+    model = result_model(spark, folder, model_name, models_root)
     return forecast_pair(model, complete_history(spark, folder), home, away)
 
 
@@ -100,14 +104,18 @@ def app_run(spark: SparkSession, season_folder: str, table_path: str, models_roo
 
 def forecast_app_run(spark: SparkSession, folder: str, table_path: str | None = None,
                      models_root: str | None = None) -> DataFrame:
-    """Run the application on the season lines of ``folder``: the model is
-    first fitted on the materialized table and saved by name, then the run
-    loads it by that name."""
+    """Run the application on the season lines of ``folder``.
+
+    With ``models_root`` the run loads the model saved there and never trains.
+    Without, a model is fitted on the materialized table and saved by name the
+    first time that this application runs on the folder.
+    """
     from matchcast import session
     from matchcast.plans.ingest import materialize_match_table
     from matchcast.plans.modeling import train_on_table
 
-    path = table_path or session.fresh_dir(spark, "app_table")
-    root = models_root or session.fresh_dir(spark, "app_models")
-    train_on_table(materialize_match_table(spark, folder, path), root)
+    path = table_path or session.folder_dir(spark, "materialized", folder)
+    root = models_root or session.folder_dir(spark, f"app-models-{session.data_key(path)}", folder)
+    if not models_root and not M.is_saved(spark, root):
+        train_on_table(materialize_match_table(spark, folder, path), root)
     return app_run(spark, folder, path, root)

@@ -126,7 +126,7 @@ def pair_profile_one_pair(spark: SparkSession, folder: str, home: str | None = N
     the one with most rows, so no value passes through the driver.
     """
     comp = complete_history(spark, folder)
-    if home is not None and away is not None:
+    if P.names_a_pair(home, away):
         return P.pair_profiles(comp.where((c(S.HOME) == F.lit(home)) & (c(S.AWAY) == F.lit(away))))
     return P.busiest_pair_profile(comp)
 

@@ -69,6 +69,7 @@ def ingest(lines: DataFrame, path: str, quarantine_path: str | None = None,
     if not quarantine_path:
         parquet.write_new(clean_rows(lines, suffix), path)
         return lines.sparkSession.read.parquet(path)
+    parquet.require_absent(lines.sparkSession, quarantine_path)
     typed = typed_rows(lines, suffix)
     cols = value_columns(typed)
     flagged = typed.withColumn("bad_columns", clean.bad_columns(cols)).persist()
@@ -161,8 +162,8 @@ def write_match_parquet(spark: SparkSession, folder: str, path: str | None = Non
 
 def materialize_match_table(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """The match table at ``path``, built from the season lines only when the
-    path is absent."""
-    out = path or session.fresh_dir(spark, "materialized")
+    path is absent. The default path is one per application and data folder."""
+    out = path or session.folder_dir(spark, "materialized", folder)
     return parquet.materialize_if_absent(spark, out, lambda: clean_rows(season_lines(spark, folder)))
 
 

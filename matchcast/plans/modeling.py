@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from matchcast import schema as S
 from matchcast import session
-from matchcast.session import ensure_parallelism
 from matchcast.functions.split import TEST, TRAIN, split_label
 from matchcast.models import classifier as M
 from matchcast.models import features as FE
@@ -76,12 +75,18 @@ def _key(spark: SparkSession, folder: str, name: str, spec: FE.FeatureSpec, reg:
     return (spark.sparkContext.applicationId, folder.rstrip("/"), name, spec, reg)
 
 
+def _model_columns(rows: DataFrame) -> DataFrame:
+    """Features, label and split: what fitting and evaluating read."""
+    names = dict.fromkeys(S.INT_COLUMNS + S.DOUBLE_COLUMNS + S.CATEGORICAL_COLUMNS + [S.LABEL, SPLIT])
+    return rows.select(*[S.c(n) for n in names])
+
+
 def fit_result_model(spark: SparkSession, folder: str, spec: FE.FeatureSpec = FE.FULL,
                      reg: M.Regularization = M.DEFAULT) -> tuple[PipelineModel, DataFrame]:
-    """Fit the classifier on one folder; returns the model and the split rows,
-    persisted for the fit and the evaluation that follows (the caller
-    releases them)."""
-    rows = ensure_parallelism(split_rows(spark, folder)).persist()
+    """Fit the classifier on one folder; returns the model and the columns of
+    the split rows that it reads, persisted for the fit and the evaluation
+    that follows (the caller releases them)."""
+    rows = _model_columns(split_rows(spark, folder)).persist()
     return M.fit(rows, F.col(SPLIT) == TRAIN, spec, reg), rows
 
 
@@ -105,7 +110,7 @@ def evaluation(model: PipelineModel, rows: DataFrame) -> DataFrame:
         F.count(F.when(is_test, 1)).alias("test_rows"),
         F.count(F.when(is_test & (F.col("predicted") == F.col(S.LABEL)), 1)).alias("correct"),
     )
-    return out.withColumn("accuracy", F.col("correct") / F.col("test_rows"))
+    return out.withColumn("accuracy", F.try_divide("correct", "test_rows"))
 
 
 def train_result_model(spark: SparkSession, folder: str, model_name: str = M.DEFAULT_MODEL_NAME,
@@ -120,9 +125,16 @@ def train_result_model(spark: SparkSession, folder: str, model_name: str = M.DEF
         F.lit(model_name).alias("model_name"), "train_rows", "test_rows", "accuracy")
 
 
-def result_model(spark: SparkSession, folder: str, model_name: str = M.DEFAULT_MODEL_NAME) -> PipelineModel:
-    """The model :func:`train_result_model` saved for this folder, loaded by
-    name; it is fitted and saved first if this application has not done so."""
+def result_model(spark: SparkSession, folder: str, model_name: str = M.DEFAULT_MODEL_NAME,
+                 models_root: str | None = None) -> PipelineModel:
+    """The model :func:`train_result_model` saved, loaded by name.
+
+    With ``models_root`` it is the one that any earlier run saved there, and a
+    missing model is an error. Without, the model is this application's own
+    for the folder, fitted and saved first if that has not been done.
+    """
+    if models_root:
+        return M.load(models_root, model_name)
     key = _key(spark, folder, model_name, FE.FULL, M.DEFAULT)
     if key not in _SAVED:
         train_result_model(spark, folder, model_name)
@@ -202,7 +214,7 @@ def majority_baseline_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     hits = F.aggregate(F.filter("tests", lambda t: t["result"] == F.col("majority_label")),
                        F.lit(0).cast("bigint"), lambda acc, t: acc + t["n"])
     return summary.select("majority_label", F.col("test_rows").cast("bigint").alias("test_rows"),
-                          (hits / F.col("test_rows")).alias("accuracy"))
+                          F.try_divide(hits, F.col("test_rows")).alias("accuracy"))
 
 
 def pair_mode_baseline_accuracy(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,7 +241,7 @@ def pair_mode_baseline_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     )
     return out.select(F.coalesce(F.col("test_rows"), F.lit(0)).cast("bigint").alias("test_rows"),
                       F.col("covered").cast("bigint").alias("covered"),
-                      (F.col("hits") / F.col("covered")).alias("accuracy"))
+                      F.try_divide("hits", "covered").alias("accuracy"))
 
 
 def closed_form_halftime_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,7 +283,7 @@ def train_on_table(table: DataFrame, models_root: str, model_name: str = M.DEFAU
     the classifier, which keeps its classes to home win, draw and away win.
     """
     identity = None if S.DATE in table.columns else row_identity(table)
-    rows = ensure_parallelism(table.withColumn(SPLIT, split_label(identity))).persist()
+    rows = _model_columns(table.withColumn(SPLIT, split_label(identity))).persist()
     try:
         model = M.fit(rows, (F.col(SPLIT) == TRAIN) & S.c(S.LABEL).isin(*S.OUTCOMES), spec, reg)
     finally:

@@ -49,6 +49,11 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{run_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def folder_dir(spark: SparkSession, purpose: str, folder: str) -> str:
+    """One path per application and data folder, for output that later jobs use again."""
+    return f"{run_dir(spark)}/{purpose}-{data_key(folder)}"
+
+
 def data_key(folder: str) -> str:
     """Short stable key naming the data folder a model or table was built from."""
     return hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
@@ -56,22 +61,4 @@ def data_key(folder: str) -> str:
 
 def models_root(spark: SparkSession, folder: str) -> str:
     """Where this application saves the models it fits on one data folder."""
-    return f"{run_dir(spark)}/models-{data_key(folder)}"
-
-
-def ensure_parallelism(df, *keys: str):
-    """Spread ``df`` over at least as many partitions as the cluster has cores.
-
-    Large inputs already arrive in many splits and pass through untouched;
-    an input read as a few splits (small files, one row group) is
-    repartitioned, by ``keys`` when given, so parsing or an iterative fit
-    uses every core.
-
-    Meant for DataFrames that read files and filter or project them, with no
-    shuffle in their plan: for those, counting partitions only plans the scan
-    and nothing runs.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys) if keys else df.repartition(cores)
+    return folder_dir(spark, "models", folder)

@@ -25,6 +25,12 @@ def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def require_absent(spark: SparkSession, path: str) -> None:
+    """Raise if there is anything at ``path``, so that a job of several writes stops before its first."""
+    if read_if_present(spark, path) is not None:
+        raise FileExistsError(f"{path} already holds a table")
+
+
 def materialize_if_absent(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Read the table at ``path``; only when the path is absent, call ``build``
     and write its result there first. An existing table is never refreshed,

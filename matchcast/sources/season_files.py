@@ -17,8 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.session import ensure_parallelism
-
 SEASON_SUFFIX = ".csv"
 LINE_COLUMNS = ["file_path", "modified_at", "line_no", "line"]
 
@@ -100,7 +98,7 @@ def with_csv_fields(df: DataFrame, line: str, width: int, out: str = "fields") -
     """
     schema = ", ".join(f"_c{i} STRING" for i in range(width))
     parsed = "__parsed"
-    step = df.withColumn(parsed, F.from_csv(F.col(line), schema, {"mode": "PERMISSIVE"}))
+    step = df.withColumn(parsed, F.from_csv(F.col(line), schema, {"mode": "PERMISSIVE", "escape": '"'}))
     cells = F.array(*[F.col(parsed)[f"_c{i}"] for i in range(width)])
     return step.withColumn(out, cells).drop(parsed)
 
@@ -167,7 +165,7 @@ def header_summary(heads: DataFrame) -> tuple[int, int, list[tuple[str, int, int
     """
     cells = heads.select("file_path", F.posexplode("names").alias("pos", "name"))
     per_name = cells.groupBy("name").agg(
-        F.count_distinct("file_path").alias("files"),
+        F.count(F.lit(1)).alias("files"),
         F.min_by("pos", "file_path").alias("first_pos"),
     ).select("name", "files", "first_pos", F.lit(0).alias("width"))
     totals = heads.agg(F.count(F.lit(1)).alias("files"), F.max("width").alias("width")).select(
@@ -182,8 +180,7 @@ def data_lines(lines: DataFrame, width: int, suffix: str = SEASON_SUFFIX) -> Dat
     """Non-empty data lines of listed files with their cells: file_path,
     line_no, fields (``width`` cells, nulls past the end)."""
     rows = listed_lines(lines, suffix).where((F.col("line_no") > 1) & (F.col("line") != ""))
-    rows = ensure_parallelism(rows.select("file_path", "line_no", "line"), "file_path")
-    return with_csv_fields(rows, "line", width).drop("line")
+    return with_csv_fields(rows.select("file_path", "line_no", "line"), "line", width).drop("line")
 
 
 def scan_cells(lines: DataFrame, suffix: str = SEASON_SUFFIX) -> DataFrame:
