@@ -75,7 +75,8 @@ def test_probabilities_are_softmax_of_coefficients(spark, fitted):
 
 
 def test_save_twice_load_scores_identically(spark, fitted, scratch):
-    d, model, rows = fitted
+    d, model, _ = fitted
+    rows = modeling.split_rows(spark, d)
     before = M.score(model, modeling.test_rows(rows), ["Div", "Date", S.HOME, S.AWAY, S.LABEL])
     M.save(model, scratch, "My model 5.0")
     M.save(model, scratch, "My model 5.0")
