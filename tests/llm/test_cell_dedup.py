@@ -22,12 +22,17 @@ def _found(frame):
 
 
 def test_links_match_the_whole_matrix(spark, folder):
-    folder = folder.replace("sf0.001", "sf0.01")
     rows = [r for r in read_table(spark, folder, "embeddings").collect() if r["embedding"] and any(r["embedding"])]
-    want = _expected([r["vec_id"] for r in rows], [r["embedding"] for r in rows])
-    got = _found(jobs.near_duplicate_vectors(spark, folder))
-    assert {i: got[i] for i in want} == want
-    assert any(n for n, _, _ in want.values())
+    ids, vectors = [r["vec_id"] for r in rows], [np.asarray(r["embedding"], float) for r in rows]
+    assert _found(jobs.near_duplicate_vectors(spark, folder)).items() >= _expected(ids, vectors).items()
+    # The table holds no near copies, so the test makes some, on both sides of the threshold.
+    random = np.random.default_rng(4)
+    ids += [max(ids) + 1 + k for k in range(200)]
+    vectors += [v + random.normal(size=len(v)) * np.linalg.norm(v) * 0.04 for v in vectors[:40] for _ in range(5)]
+    want = _expected(ids, vectors)
+    assert 0 < sum(n for n, _, _ in want.values()) < 40 * 6 * 5
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in zip(ids, vectors, strict=True)], "vec_id long, embedding array<double>")
+    assert _found(cell_dedup.near_duplicate_vectors(frame)) == want
 
 
 def test_many_cells_and_blocks_miss_no_link(spark, monkeypatch):
