@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.llm.components import components, renamed
@@ -57,9 +57,15 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
 
 
 def _shared(members: DataFrame) -> DataFrame:
-    """Members of buckets with more than one document."""
-    shared = members.groupBy("bucket").count().where("count > 1").select((-F.col("bucket")).alias("negated"))
-    return members.join(shared, -F.col("bucket") == F.col("negated"), "left_semi")
+    """Members of buckets with more than one document, and how many others each meets over all its buckets.
+
+    In a group of texts edited one by one, the text they came from meets the most.
+    """
+    shared = members.groupBy("bucket").count().where("count > 1").select((-F.col("bucket")).alias("negated"), "count")
+    met = members.join(shared, -F.col("bucket") == F.col("negated"))
+    return met.groupBy("doc", "n_shingles").agg(
+        F.sum("count").alias("n_met"), F.collect_list("bucket").alias("buckets")).select(
+        "doc", "n_shingles", "n_met", F.explode("buckets").alias("bucket"))
 
 
 def _classes(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -79,30 +85,41 @@ def _classes(members: DataFrame, texts: DataFrame, similarity: float) -> DataFra
             merged = components(found.select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))).select(
                 "node", F.col("component").alias("up"))
             classes = settled(renamed(classes, "component", merged))
-            members = settled(_unsettled(renamed(members, "class", merged)))
+            members = renamed(members, "class", merged)
         elif turn:
             return classes
+        members = settled(_unsettled(members, turn))
         tried = pairs.select("a", "b") if tried is None else tried.union(pairs.select("a", "b"))
         turn += 1
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
-    """Members of buckets that still hold documents of more than one class."""
-    mixed_buckets = members.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where(
-        "low <> high").select((-F.col("bucket")).alias("negated"))
-    return members.join(mixed_buckets, -F.col("bucket") == F.col("negated"), "left_semi")
+def _unsettled(members: DataFrame, turn: int) -> DataFrame:
+    """Members of buckets that still hold documents of more than one class, without hubs that all others have met."""
+    buckets = members.groupBy("bucket").agg(
+        F.min("class").alias("low"), F.max("class").alias("high"), F.min(_rank(turn)).alias("hub")).where(
+        "low <> high").select((-F.col("bucket")).alias("negated"), F.col("hub.doc").alias("hub"))
+    left = members.join(buckets, -F.col("bucket") == F.col("negated"))
+    return (left.where("doc <> hub") if turn else left).select(members.columns)
+
+
+def _rank(turn: int) -> Column:
+    """The order in which a bucket's documents become its hub.
+
+    In the first two turns those that meet most others come first, later each
+    bucket has a random order of its own.
+    """
+    order = -F.col("n_met") if turn < 2 else F.xxhash64("doc", "bucket", F.lit(turn))
+    return F.struct(order.alias("rank"), "doc")
 
 
 def _hub_pairs(members: DataFrame, turn: int, similarity: float) -> DataFrame:
     """(a, b, class_a, class_b) of members and their bucket's hub of this turn, if of two classes and of similar size.
 
-    At first all buckets prefer the same documents, and each member meets only
-    the most preferred of its hubs: that joins most copies by one comparison
-    each. Later a member meets the hubs of all its buckets that are still of
-    several classes, and each bucket has an order of its own.
+    At first each member meets only the most preferred of its hubs: that joins
+    most copies by one comparison each. Later it meets the hubs of all its
+    buckets that are still of several classes.
     """
-    order = F.xxhash64("doc") if turn == 0 else F.xxhash64("doc", "bucket", F.lit(turn))
-    hubs = members.groupBy("bucket").agg(F.min(F.struct(order.alias("rank"), "doc", "n_shingles", "class")).alias("hub")).select(
+    hubs = members.groupBy("bucket").agg(F.min(F.struct(_rank(turn)["rank"].alias("rank"), "doc", "n_shingles", "class")).alias("hub")).select(
         (-F.col("bucket")).alias("negated"), "hub")
     met = (
         members.join(hubs, -F.col("bucket") == F.col("negated"))
