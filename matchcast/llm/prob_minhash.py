@@ -64,7 +64,7 @@ def _shared(members: DataFrame) -> DataFrame:
     shared = members.groupBy("bucket").count().where("count > 1").select((-F.col("bucket")).alias("negated"), "count")
     met = members.join(shared, -F.col("bucket") == F.col("negated"))
     return met.groupBy("doc", "n_shingles").agg(
-        F.sum("count").alias("n_met"), F.collect_list("bucket").alias("buckets")).select(
+        F.sum("count").alias("n_met"), F.collect_set("bucket").alias("buckets")).select(
         "doc", "n_shingles", "n_met", F.explode("buckets").alias("bucket"))
 
 
