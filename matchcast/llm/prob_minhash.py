@@ -19,6 +19,12 @@ WORDS = 5
 SIMILARITY = 0.8
 #: A pair at the threshold shares none of 20 bands of 4 registers once in 40,000 times.
 BANDS, ROWS = 20, 4
+#: Turns in which buckets elect a hub before the members still open are compared with each other.
+HUB_TURNS = 2
+#: Documents and shingles per side of a block aimed at.
+BLOCK, BLOCK_SHINGLES = 1000, 1_000_000
+#: Up to so many documents of a block, a shingle's pairs are counted one by one; above, by a matrix product.
+FEW, COLUMNS = 16, 2048
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -31,9 +37,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     1. Every text gets a ProbMinHash signature of its shingles, weighted by
        their damped frequency. Texts with the same words are one from here on.
     2. Texts that agree in a band of the signature are candidates. Each band's
-       bucket elects a hub, and members are compared with it, not with each
-       other. Buckets whose members are now one class are done; the others
-       elect new hubs in further rounds, until a round finds no new link.
+       bucket elects a hub, and members are compared with it. That joins most
+       copies by few comparisons, and buckets whose members are now one class
+       are done. In the others, after two hubs, all members of different
+       classes are compared with each other, in blocks of bounded size.
     3. A candidate counts if the exact similarity reaches the threshold.
 
     Words are runs of letters and digits in lower case. Texts of fewer than
@@ -76,40 +83,34 @@ def _classes(members: DataFrame, texts: DataFrame, similarity: float) -> DataFra
     classes = wanted.select(F.col("doc").alias("node"), F.col("doc").alias("component"))
     members = members.withColumn("class", F.col("doc"))
     tried: DataFrame | None = None
-    turn = 0
-    while True:
+    for turn in range(HUB_TURNS):
         pairs = _hub_pairs(members, turn, similarity)
         pairs = settled(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
-        found = settled(_similar(pairs, sets, similarity))
-        if not found.isEmpty():
-            merged = components(found.select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))).select(
-                "node", F.col("component").alias("up"))
-            classes = settled(renamed(classes, "component", merged))
-            members = renamed(members, "class", merged)
-        elif turn:
-            return classes
+        merged = _merged(_similar(pairs, sets, similarity))
+        classes, members = renamed(classes, "component", merged), renamed(members, "class", merged)
         members = settled(_unsettled(members, turn))
         tried = pairs.select("a", "b") if tried is None else tried.union(pairs.select("a", "b"))
-        turn += 1
+    return renamed(classes, "component", _merged(_block_links(members, sets, similarity)))
+
+
+def _merged(found: DataFrame) -> DataFrame:
+    """(node, up) of classes that links between class_a and class_b join."""
+    return components(found.select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))).select(
+        "node", F.col("component").alias("up"))
 
 
 def _unsettled(members: DataFrame, turn: int) -> DataFrame:
     """Members of buckets that still hold documents of more than one class, without hubs that all others have met."""
     buckets = members.groupBy("bucket").agg(
-        F.min("class").alias("low"), F.max("class").alias("high"), F.min(_rank(turn)).alias("hub")).where(
+        F.min("class").alias("low"), F.max("class").alias("high"), F.min(_rank()).alias("hub")).where(
         "low <> high").select((-F.col("bucket")).alias("negated"), F.col("hub.doc").alias("hub"))
     left = members.join(buckets, -F.col("bucket") == F.col("negated"))
     return (left.where("doc <> hub") if turn else left).select(members.columns)
 
 
-def _rank(turn: int) -> Column:
-    """The order in which a bucket's documents become its hub.
-
-    In the first two turns those that meet most others come first, later each
-    bucket has a random order of its own.
-    """
-    order = -F.col("n_met") if turn < 2 else F.xxhash64("doc", "bucket", F.lit(turn))
-    return F.struct(order.alias("rank"), "doc")
+def _rank() -> Column:
+    """The order in which a bucket's documents become its hub: those that meet most others come first."""
+    return F.struct((-F.col("n_met")).alias("rank"), "doc")
 
 
 def _hub_pairs(members: DataFrame, turn: int, similarity: float) -> DataFrame:
@@ -119,7 +120,7 @@ def _hub_pairs(members: DataFrame, turn: int, similarity: float) -> DataFrame:
     most copies by one comparison each. Later it meets the hubs of all its
     buckets that are still of several classes.
     """
-    hubs = members.groupBy("bucket").agg(F.min(F.struct(_rank(turn)["rank"].alias("rank"), "doc", "n_shingles", "class")).alias("hub")).select(
+    hubs = members.groupBy("bucket").agg(F.min(F.struct((-F.col("n_met")).alias("rank"), "doc", "n_shingles", "class")).alias("hub")).select(
         (-F.col("bucket")).alias("negated"), "hub")
     met = (
         members.join(hubs, -F.col("bucket") == F.col("negated"))
@@ -146,6 +147,86 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     )
 
 
+def _block_links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """(class_a, class_b) that join all similar documents of different classes within each bucket.
+
+    A bucket's main class is its largest. The other members are dealt over
+    blocks and meet each other and the main class; members of the main class
+    do not meet. Buckets with the same members count once.
+    """
+    chunks = lambda n, size: F.ceil(F.greatest(n / BLOCK, size / BLOCK_SHINGLES)).cast("int")
+    by_class = members.groupBy("bucket", "class").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("size"),
+        F.bit_xor(F.xxhash64("doc")).alias("same1"), F.bit_xor(F.xxhash64(F.lit(1), "doc")).alias("same2"))
+    buckets = by_class.groupBy("bucket").agg(
+        F.max(F.struct("n", "class", "size")).alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size"),
+        F.bit_xor("same1").alias("same1"), F.bit_xor("same2").alias("same2")).where(F.col("n") > F.col("main.n"))
+    buckets = buckets.groupBy("same1", "same2").agg(F.min(F.struct(
+        "bucket", F.col("main.class").alias("main"), chunks(F.col("main.n"), F.col("main.size")).alias("n_main"),
+        chunks(F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size")).alias("n_rest"))).alias("of")).select(
+            (-F.col("of.bucket")).alias("negated"), "of.main", "of.n_main", "of.n_rest")
+    # Chunks from n_rest on hold the main class. Chunk i meets itself and chunk j, for each i < n_rest and j > i.
+    apart = F.col("class") != F.col("main")
+    spread = lambda n: F.pmod(F.xxhash64("doc"), n).cast("int")
+    own = F.when(apart, spread(F.col("n_rest"))).otherwise(F.col("n_rest") + spread(F.col("n_main")))
+    others = F.filter(
+        F.sequence(F.lit(0), F.col("n_rest") + F.when(F.col("apart"), F.col("n_main")).otherwise(0) - 1),
+        lambda k: k != F.col("own"))
+    return (
+        members.join(buckets, -F.col("bucket") == F.col("negated"))
+        .select("bucket", "doc", "class", own.alias("own"), apart.alias("apart"), "n_rest", "n_main")
+        .select("bucket", "doc", "class", "own", F.explode(others).alias("other"))
+        .join(sets.select((-F.col("doc")).alias("not_doc"), "shingles"), -F.col("doc") == F.col("not_doc"))
+        .select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+                "class", "shingles", (F.col("own") < F.col("other")).alias("left"))
+        .groupBy("bucket", "i", "j")
+        .applyInPandas(lambda block: _links_within(block, similarity), "class_a long, class_b long")
+    )
+
+
+def _links_within(block: pd.DataFrame, similarity: float) -> pd.DataFrame:
+    """Links of the block's left documents to each other and to the rest, at most one per document."""
+    block = block.sort_values("left", ascending=False)
+    of, n_left = block["class"].to_numpy(), int(block["left"].sum())
+    size = block["shingles"].map(len).to_numpy()
+    common = _common(block["shingles"].tolist(), size, n_left)
+    linked = common >= similarity * (size[:n_left, None] + size - common)
+    one, two = np.nonzero(np.triu(linked & (of[:n_left, None] != of), 1))
+    label = np.arange(len(of))
+    while True:  # the smallest number spreads through each linked group
+        before = label.copy()
+        np.minimum.at(label, one, label[two])
+        np.minimum.at(label, two, label[one])
+        label = label[label]
+        if (before == label).all():
+            break
+    moved = label != np.arange(len(of))
+    return pd.DataFrame({"class_a": of[moved], "class_b": of[label[moved]]})
+
+
+def _common(sets: list[np.ndarray], size: np.ndarray, n_left: int) -> np.ndarray:
+    """How many shingles each of the first ``n_left`` sets shares with each later set, exactly."""
+    n = len(sets)
+    value, row = np.concatenate(sets), np.repeat(np.arange(n), size)
+    order = np.argsort(value, kind="stable")
+    value, row = value[order], row[order]
+    counts = np.diff(np.flatnonzero(np.diff(value, prepend=~value[:1])), append=len(value))
+    often = np.repeat(counts > FEW, counts)
+    common = np.zeros((n_left, n))
+    column, holder = np.repeat(np.cumsum(counts > FEW) - 1, counts)[often], row[often]
+    for start in range(0, int((counts > FEW).sum()), COLUMNS):
+        a, b = np.searchsorted(column, [start, start + COLUMNS])
+        holds = np.zeros((n, COLUMNS), np.float32)
+        holds[holder[a:b], column[a:b] - start] = 1
+        common += holds[:n_left] @ holds.T
+    value, row = value[~often], row[~often]
+    for k in range(1, FEW):
+        both = (value[k:] == value[:-k]) & (row[:-k] < n_left)
+        if both.any():
+            common += np.bincount(row[:-k][both] * n + row[k:][both], minlength=n_left * n).reshape(n_left, n)
+    return common
+
+
 def _shingle_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Distinct shingles per text as 32-bit hashes; rows that share an id give one row."""
     hasher = WordHasher()

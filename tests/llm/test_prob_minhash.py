@@ -45,6 +45,28 @@ def test_a_chain_of_ever_changing_copies_is_one_class(make):
     assert {r["doc_id"]: r["class_id"] for r in got.collect()} == {**{20 - i: 11 for i in range(10)}, 1: 1}
 
 
+def test_few_similar_pairs_in_a_large_group_of_less_similar_texts_are_found(make):
+    random = np.random.default_rng(3)
+    texts = {}
+    for i in range(300):  # made-up edited copies of one text that is itself absent
+        words = [f"word{k}" for k in range(300)]
+        for k in random.choice(300, 5, replace=False):
+            words[k] = f"edit{i}x{k}"
+        texts[i] = " ".join(words)
+    want = _classes(texts)
+    assert len(set(want.values())) == 282
+    got = prob_minhash.near_duplicate_classes(make(list(texts.items())))
+    assert {r["doc_id"]: r["class_id"] for r in got.collect()} == want
+
+
+def test_shared_shingles_are_counted_exactly():
+    random = np.random.default_rng(4)
+    sets = [np.unique(random.integers(-60, 60 if i % 3 else 4000, 50 + i).astype(np.int32)) for i in range(70)]
+    got = prob_minhash._common(sets, np.array([len(s) for s in sets]), 30)
+    want = [[len(np.intersect1d(a, b)) for b in sets] for a in sets[:30]]
+    assert (np.triu(got, 1) == np.triu(want, 1)).all()
+
+
 def test_registers_agree_as_often_as_the_weighted_similarity_says():
     random = np.random.default_rng(1)
     element = random.integers(1, 1 << 60, 60).astype(np.uint64)
