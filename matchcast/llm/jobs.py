@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchcast.llm import (
+    benchmark_windows,
     bin_packing,
     cell_dedup,
+    contour_whitening,
     host_rules,
     license_index,
     line_windows,
@@ -17,6 +19,7 @@ from matchcast.llm import (
     prob_minhash,
     sentence_spans,
     subword_classifier,
+    token_alignment,
     token_tree,
 )
 from matchcast.sources.tables import read_table
@@ -24,10 +27,15 @@ from matchcast.sources.tables import read_table
 #: A document with at least this probability of being good is taken as good.
 GOOD = 0.3
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECES_FILE = "piece_bpe_32k.model"
+
+
+def _tokenizer_path(folder: str | None, name: str) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def _tokenizer(folder: str | None) -> str:
-    return prefix_bpe.read_definition(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    return prefix_bpe.read_definition(_tokenizer_path(folder, TOKENIZER_FILE))
 
 
 def sentence_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,3 +106,24 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of the permitted lengths."""
     return bin_packing.pack(read_table(spark, folder, "documents"))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words that stand in a passage of a benchmark item, and the items found."""
+    found = benchmark_windows.contaminated_words(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 32 whitened components of most variance, a row for each."""
+    found = contour_whitening.whitened_embeddings(read_table(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def token_agreement(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """How well two tokenizers' tokens match in every document."""
+    with open(_tokenizer_path(tokenizer_folder, PIECES_FILE), "rb") as file:
+        pieces = file.read()
+    return token_alignment.aligned_documents(read_table(spark, folder, "documents"), _tokenizer(tokenizer_folder), pieces)

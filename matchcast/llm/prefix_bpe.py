@@ -54,8 +54,7 @@ class PrefixBpe(dict):
         super().__init__()
         spec = json.loads(definition)
         vocabulary: dict[str, int] = spec["model"]["vocab"]
-        byte_of = {c: b for b, c in enumerate(_byte_characters())}
-        self.bytes_of = {i: bytes(byte_of[c] for c in token) for token, i in vocabulary.items()}
+        self.bytes_of = _token_bytes(vocabulary)
         self.ranks: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int, int]] = {}
         for rank, (a, b) in enumerate(m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]):
@@ -163,6 +162,16 @@ def _byte_characters() -> list[str]:
     return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
 
 
+def _token_bytes(vocabulary: dict[str, int]) -> dict[int, bytes]:
+    byte_of = {c: b for b, c in enumerate(_byte_characters())}
+    return {i: bytes(byte_of[c] for c in token) for token, i in vocabulary.items()}
+
+
+def token_bytes(definition: str) -> dict[int, bytes]:
+    """The bytes that each id of a byte-level BPE file stands for."""
+    return _token_bytes(json.loads(definition)["model"]["vocab"])
+
+
 @lru_cache(maxsize=2)
 def tokenizer(definition: str) -> PrefixBpe:
     """One tokenizer per Python worker, with what it remembers."""

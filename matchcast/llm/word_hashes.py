@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 
@@ -17,6 +17,11 @@ _SEGMENT = 1 << 20
 _TEXT_BYTES = 1 << 21
 
 
+def word_bytes(text: str) -> list[bytes]:
+    """The text's words in UTF-8, with only A-Z in lower case."""
+    return text.encode("utf-8", "replace").translate(_WORD_BYTES).split()
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """A bijection of 64-bit integers whose output bits all depend on all input bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -36,9 +41,12 @@ class WordHasher:
         powers[0] = inverse[0] = 1
         self.powers, self.inverse = np.cumprod(powers), np.cumprod(inverse)
 
-    def __call__(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All words' hashes in order, and the number of words of each text."""
-        parts = [text.lower().encode("utf-8", "replace").translate(_WORD_BYTES) for text in texts]
+    def __call__(self, texts: Sequence[str], fold: Callable[[str], str] = str.lower) -> tuple[np.ndarray, np.ndarray]:
+        """All words' hashes in order, and the number of words of each text.
+
+        ``fold`` says how letters beyond ASCII compare: in lower case, or with ``str`` as they are.
+        """
+        parts = [fold(text).encode("utf-8", "replace").translate(_WORD_BYTES) for text in texts]
         joined = b" ".join(parts) + b" "
         stops = np.cumsum([len(p) + 1 for p in parts])
         hashes, starts, at = [], [], 0
