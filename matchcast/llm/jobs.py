@@ -79,12 +79,8 @@ def redacted_token_counts(spark: SparkSession, folder: str, tokenizer_folder: st
 
 def token_digests(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of the text decoded from them."""
-    definition = _tokenizer(tokenizer_folder)
-    ids = read_table(spark, folder, "documents").select("doc_id", prefix_bpe.encoded(definition).alias("ids"))
-    return ids.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(prefix_bpe.decoded(definition), 256).alias("decoded_sha256"))
+    digests = prefix_bpe.digests(_tokenizer(tokenizer_folder))
+    return read_table(spark, folder, "documents").select("doc_id", digests.alias("of")).select("doc_id", "of.*")
 
 
 def host_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
+import unicodedata
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from sys import getsizeof
 
 import ahocorasick
 import numpy as np
@@ -14,30 +17,52 @@ import pandas as pd
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from matchcast.llm.rows import plain_text
 
-#: How byte-level BPE cuts a text into pre-tokens; no token spans two of them.
-PRE_TOKEN = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
-    r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-#: The same for texts of Latin-1 characters, with their letters, numbers and spaces written out: twice as fast.
+#: How byte-level BPE cuts a text of Latin-1 characters into pre-tokens; no token spans two of them.
 _LETTERS, _NUMBERS, _SPACES = r"A-Za-z\xAA\xB5\xBA\xC0-\xD6\xD8-\xF6\xF8-\xFF", r"0-9\xB2\xB3\xB9\xBC-\xBE", r"\t-\r \x85\xA0"
 LATIN_PRE_TOKEN = re.compile(
     rf" ?[{_LETTERS}]+|'(?:[stmd]|re|ve|ll)| ?[{_NUMBERS}]+| ?[^{_SPACES}{_LETTERS}{_NUMBERS}]+"
     rf"|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+")
-#: Pre-tokens whose ids a Python worker remembers; then it starts afresh.
-REMEMBERED = 800_000
+#: Bytes that a Python worker may use to remember pre-tokens and pairs; then it starts afresh.
+REMEMBERED = 144 << 20
+#: Of these, what an entry takes beside its key's and value's own size, and a pair of tokens in all.
+ENTRY, PAIR = 120, 120
 NEVER = 1 << 60
 
 
-def pre_tokens(text: str) -> list[str]:
-    """The text cut into pre-tokens, which together are the text."""
+@lru_cache(maxsize=1)
+def pre_token_pattern() -> regex.Pattern:
+    """How byte-level BPE cuts any text into pre-tokens.
+
+    What is a letter or a number changes with each version of Unicode. Of
+    characters that Python doesn't know yet, the tokenizers library says
+    whether it takes them for one.
+    """
+    cut = ByteLevel(add_prefix_space=False).pre_tokenize_str
+    known = regex.compile(r"[\p{L}\p{N}]")
+    newer = [c for c in map(chr, range(128, 0x110000)) if unicodedata.category(c) == "Cn" and known.match(c)]
+    others = "".join(c for c in newer if len(cut("a" + c)) > 1 and len(cut("1" + c)) > 1)
+    letters, numbers, space = rf"[\p{{L}}--[{others}_]]", rf"[\p{{N}}--[{others}_]]", r"\p{White_Space}"
+    return regex.compile(
+        rf"'s|'t|'re|'ve|'m|'ll|'d| ?{letters}+| ?{numbers}+| ?[[^{space}\p{{L}}\p{{N}}]{others}]+"
+        rf"|{space}+(?!\P{{White_Space}})|{space}+", regex.V1)
+
+
+def pattern_for(text: str) -> re.Pattern | regex.Pattern:
+    """A pattern whose matches are the text's pre-tokens: a faster one if all its characters are Latin-1."""
     try:
         text.encode("latin-1")
     except UnicodeEncodeError:
-        return PRE_TOKEN.findall(text)
-    return LATIN_PRE_TOKEN.findall(text)
+        return pre_token_pattern()
+    return LATIN_PRE_TOKEN
+
+
+def pre_tokens(text: str) -> list[str]:
+    """The text cut into pre-tokens, which together are the text."""
+    return pattern_for(text).findall(text)
 
 
 class PrefixBpe(dict):
@@ -69,21 +94,28 @@ class PrefixBpe(dict):
         self.ends.make_automaton()
         self.bytes_of |= {i: text.encode() for text, i in self.special.items()}
         self.special_text = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
-        self.apart: dict[tuple[int, int], bool] = {}
+        self.numbers: dict[int, str] = {}
+        self.entries = 0
+        self.apart: dict[int, bool] = {}
         self.edges: dict[tuple[int, int], list[tuple[int, int]]] = {}
 
     def __missing__(self, word: str) -> bytes:
-        found = self[word] = self._encoded(word.encode("utf-8", "replace").decode("latin-1"))
-        return found
-
-    def forget_if_full(self) -> None:
-        if len(self) > REMEMBERED:
+        found = self._encoded(word.encode("utf-8", "replace").decode("latin-1"))
+        self.entries += getsizeof(word) + getsizeof(found) + ENTRY
+        if self.remembered > REMEMBERED:
             self.clear()
             self.apart.clear()
+            self.entries = 0
+        self[word] = found
+        return found
+
+    @property
+    def remembered(self) -> int:
+        """About how many bytes the remembered pre-tokens and pairs take."""
+        return self.entries + PAIR * len(self.apart)
 
     def encode(self, text: str) -> bytes:
         """The text's token ids as packed 32-bit integers."""
-        self.forget_if_full()
         if self.special_text is None or not self.special_text.search(text):
             return b"".join([self[word] for word in pre_tokens(text)])
         out, at = [], 0
@@ -97,22 +129,31 @@ class PrefixBpe(dict):
         """The text of token ids; bytes that aren't UTF-8 become replacement characters."""
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
 
+    def digests(self, text: str) -> tuple[int, str, str]:
+        """Number of tokens, and SHA-256 of their comma-joined ids and of the text decoded from them."""
+        ids = array("i", self.encode(text)).tolist()
+        if not self.numbers:
+            self.numbers = {i: str(i) for i in self.bytes_of}
+        return (len(ids), hashlib.sha256(",".join(map(self.numbers.__getitem__, ids)).encode()).hexdigest(),
+                hashlib.sha256(self.decode(ids).encode()).hexdigest())
+
     def _encoded(self, word: str) -> bytes:
         last: list[int] = [-1] * (len(word) + 1)  # the token that ends each prefix
         start = [0] * (len(word) + 1)
-        apart = self.apart
+        known, done = self.apart.get, -1
         for end, (token, length) in self.ends.iter(word):  # of those with one end, the longest first
-            end += 1
-            if last[end] < 0:
-                begin = end - length
-                if begin:
-                    pair = last[begin], token
-                    fits = apart.get(pair)
-                    if fits is None:
-                        fits = apart[pair] = self._stay_apart(*pair)
-                    if not fits:
-                        continue
-                last[end], start[end] = token, begin
+            if end == done:
+                continue
+            begin = end + 1 - length
+            if begin:
+                pair = last[begin] << 32 | token
+                fits = known(pair)
+                if fits is None:
+                    fits = self.apart[pair] = self._stay_apart(last[begin], token)
+                if not fits:
+                    continue
+            done = end
+            last[end + 1], start[end + 1] = token, begin
         ids, at = [], len(word)
         while at:
             ids.append(last[at])
@@ -210,3 +251,18 @@ def decoded(definition: str, ids: str = "ids") -> Column:
             yield pd.Series([bpe.decode(row.tolist()) for row in rows], dtype=object)
 
     return decode(F.coalesce(F.col(ids), F.array().cast("array<int>")))
+
+
+def digests(definition: str, text: str = "text") -> Column:
+    """A struct of n_tokens, ids_sha256 and decoded_sha256: a text encoded and decoded again by one tokenizer per worker.
+
+    Ids are joined by commas for their digest. Null and empty texts have no ids.
+    """
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        bpe = tokenizer(definition)
+        for texts in batches:
+            yield pd.DataFrame([bpe.digests(text) for text in texts], columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return digest(plain_text(text))

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from matchcast.llm.prefix_bpe import PRE_TOKEN, PrefixBpe, pre_tokens, tokenizer
+from matchcast.llm.prefix_bpe import PrefixBpe, pattern_for, pre_tokens, tokenizer
 from matchcast.llm.rows import plain_text
 
 #: (start, stop, replacement): characters of the text before any edit.
@@ -55,29 +55,44 @@ class TokenTree:
         return int(self.tokens[1])
 
     def apply(self, edits: list[Edit]) -> None:
-        """Make the edits, given in order and without overlap, from the last to the first.
+        """Make the edits, given in order and without overlap.
 
-        So the text before the next edit still has its old places.
+        The edited text is built once. From before each edit, pre-tokens are
+        encoded anew to where the old and the new cuts meet again.
         """
-        for edit in reversed(edits):
-            self._replace(*edit)
-
-    def _replace(self, start: int, stop: int, replacement: str) -> None:
-        """Encode anew from the last pre-token that can't see the edit to where old and new cuts meet again."""
-        starts = self.starts
-        first = max(0, int(np.searchsorted(starts, start - LOOKAHEAD, "right")) - 1)
-        last = max(first + 1, int(np.searchsorted(starts, stop)))
-        starts[last:] += len(replacement) - (stop - start)
-        self.text = self.text[:start] + replacement + self.text[stop:]
-        at, tokens = int(starts[first]), 0
-        while at < start + len(replacement) or at != starts[last]:
-            word = PRE_TOKEN.match(self.text, at)
-            tokens += len(self.bpe[word[0]]) // 4
-            self.recounted += 1
-            at = word.end()
-            last += int(np.searchsorted(starts[last:], at))
-        starts[first + 1 : last] = at
-        self._set(first, last, tokens)
+        parts, stops, at = [], [], 0
+        for start, stop, replacement in edits:
+            parts += [self.text[at:start], replacement]
+            at = stop
+        text = "".join([*parts, self.text[at:]])
+        shift = 0
+        for start, stop, replacement in edits:
+            shift += len(replacement) - (stop - start)
+            stops.append((stop + shift, shift))
+        pattern, old, new = pattern_for(text), self.starts, self.starts.copy()
+        done, moved, i = 0, 0, 0
+        while i < len(edits):
+            first = max(done, int(np.searchsorted(old, edits[i][0] - LOOKAHEAD, "right")) - 1, 0)
+            new[done : first + 1] = old[done : first + 1] + moved
+            at, tokens = int(new[first]), 0
+            passed, moved = stops[i]
+            i += 1
+            while True:
+                while i < len(edits) and edits[i][0] + moved <= at:
+                    passed, moved = stops[i]
+                    i += 1
+                if at >= passed:
+                    done = first + 1 + int(np.searchsorted(old[first + 1 :], at - moved))
+                    if old[done] == at - moved:
+                        break
+                word = pattern.match(text, at)
+                tokens += len(self.bpe[word[0]]) // 4
+                self.recounted += 1
+                at = word.end()
+            new[first + 1 : done] = at
+            self._set(first, done, tokens)
+        new[done:] = old[done:] + moved
+        self.text, self.starts = text, new
 
     def _set(self, first: int, last: int, tokens: int) -> None:
         """Leaf ``first`` now has the tokens of all leaves before ``last``; the sums above follow."""
@@ -122,7 +137,6 @@ def edited_token_counts(
         for batch in batches:
             rows = []
             for text in batch["text"]:
-                bpe.forget_if_full()
                 tree, changes = TokenTree(text, bpe), edits(text)
                 before = tree.total
                 tree.apply(changes)

@@ -3,6 +3,8 @@
 import hashlib
 import os
 import random
+import sys
+import time
 
 import pytest
 from tokenizers import Tokenizer
@@ -49,6 +51,33 @@ def test_random_strings(library, bpe):
         assert bpe.decode(known.ids) == library.decode(known.ids, skip_special_tokens=False)
 
 
+def test_newer_letters_are_cut_as_the_library_cuts_them(library, bpe):
+    newer = [0x1C89, 0xA7CB, 0x105C0, 0x558, 0x88F, 0xA7CE, 0x16EA0, 0x11DE0, 0x323B0, 0x3D000, 0x1E6C0]
+    for c in map(chr, newer):
+        for text in (f"a{c}b", f"1{c}1", f"! {c}!", f" {c}{c} x"):
+            assert _ids(bpe, text) == library.encode(text, add_special_tokens=False).ids, hex(ord(c))
+
+
+def test_what_is_remembered_is_bounded_in_bytes(library, monkeypatch):
+    monkeypatch.setattr(prefix_bpe, "REMEMBERED", 200_000)
+    small = prefix_bpe.PrefixBpe(prefix_bpe.read_definition(FILE))
+    text = " ".join(f"word{i:x}s and{i * 7919:x}" for i in range(20_000))  # one text with ever new words
+    assert _ids(small, text) == library.encode(text, add_special_tokens=False).ids
+    held = sum(sys.getsizeof(k) + sys.getsizeof(v) for k, v in small.items()) + sys.getsizeof(dict(small)) + sys.getsizeof(small.apart)
+    assert small.remembered < 210_000 and held < 400_000
+
+
+def test_time_grows_with_the_number_of_edits(bpe):
+    seconds = []
+    for n in (20_000, 80_000):
+        tree = token_tree.TokenTree("some words in a row " * n, bpe)
+        start = time.process_time()
+        tree.apply([(20 * i + 5, 20 * i + 10, "thing") for i in range(n)])
+        seconds.append(time.process_time() - start)
+        assert tree.total == 5 * n + 1 and tree.text.count("thing") == n
+    assert seconds[1] < 8 * seconds[0]  # with the square it would be 16 times
+
+
 def test_random_edits_count_as_the_edited_text(library, bpe):
     draw = random.Random(6)
     alphabet = "aeinorst  \n'é中12.,"
