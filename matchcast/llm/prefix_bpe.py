@@ -27,7 +27,7 @@ LATIN_PRE_TOKEN = re.compile(
     rf" ?[{_LETTERS}]+|'(?:[stmd]|re|ve|ll)| ?[{_NUMBERS}]+| ?[^{_SPACES}{_LETTERS}{_NUMBERS}]+"
     rf"|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+")
 #: Bytes that a Python worker may use to remember pre-tokens and pairs; then it starts afresh.
-REMEMBERED = 144 << 20
+REMEMBERED = 320 << 20
 #: Of these, what an entry takes beside its key's and value's own size, and a pair of tokens in all.
 ENTRY, PAIR = 120, 120
 NEVER = 1 << 60
@@ -65,6 +65,25 @@ def pre_tokens(text: str) -> list[str]:
     return pattern_for(text).findall(text)
 
 
+class ByteTable:
+    """Joins byte strings given by id, by copying from one array with all of them."""
+
+    def __init__(self, of: dict[int, bytes]) -> None:
+        parts = [of.get(i, b"") for i in range(max(of) + 1)]
+        self.size = np.array(list(map(len, parts)))
+        self.start = np.cumsum(self.size) - self.size
+        self.all = np.frombuffer(b"".join(parts), np.uint8)
+
+    def joined(self, ids: np.ndarray, most: int = 1 << 18) -> bytes:
+        out = []
+        for at in range(0, len(ids), most):
+            part = ids[at : at + most]
+            size = self.size[part]
+            stop = np.cumsum(size)
+            out.append(self.all[np.arange(stop[-1]) + np.repeat(self.start[part] - stop + size, size)].tobytes())
+        return b"".join(out)
+
+
 class PrefixBpe(dict):
     """Token ids of pre-tokens, remembered as packed 32-bit integers.
 
@@ -94,9 +113,10 @@ class PrefixBpe(dict):
         self.ends.make_automaton()
         self.bytes_of |= {i: text.encode() for text, i in self.special.items()}
         self.special_text = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
-        self.numbers: dict[int, str] = {}
+        self.written: tuple[ByteTable, ...] = ()
         self.entries = 0
         self.apart: dict[int, bool] = {}
+        self.spread = 2 * max(self.bytes_of) + 1
         self.edges: dict[tuple[int, int], list[tuple[int, int]]] = {}
 
     def __missing__(self, word: str) -> bytes:
@@ -131,22 +151,23 @@ class PrefixBpe(dict):
 
     def digests(self, text: str) -> tuple[int, str, str]:
         """Number of tokens, and SHA-256 of their comma-joined ids and of the text decoded from them."""
-        ids = array("i", self.encode(text)).tolist()
-        if not self.numbers:
-            self.numbers = {i: str(i) for i in self.bytes_of}
-        return (len(ids), hashlib.sha256(",".join(map(self.numbers.__getitem__, ids)).encode()).hexdigest(),
-                hashlib.sha256(self.decode(ids).encode()).hexdigest())
+        ids = np.frombuffer(self.encode(text), np.int32)
+        if not self.written:
+            self.written = ByteTable({i: b"%d," % i for i in self.bytes_of}), ByteTable(self.bytes_of)
+        numbers, decoded = (table.joined(ids) for table in self.written)
+        return (len(ids), hashlib.sha256(numbers[:-1]).hexdigest(),
+                hashlib.sha256(decoded.decode("utf-8", "replace").encode()).hexdigest())
 
     def _encoded(self, word: str) -> bytes:
         last: list[int] = [-1] * (len(word) + 1)  # the token that ends each prefix
         start = [0] * (len(word) + 1)
-        known, done = self.apart.get, -1
+        known, spread, done = self.apart.get, self.spread, -1
         for end, (token, length) in self.ends.iter(word):  # of those with one end, the longest first
             if end == done:
                 continue
             begin = end + 1 - length
             if begin:
-                pair = last[begin] << 32 | token
+                pair = last[begin] * spread + token  # with a power of two, most pairs would meet in few slots of the dict
                 fits = known(pair)
                 if fits is None:
                     fits = self.apart[pair] = self._stay_apart(last[begin], token)
