@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchcast.llm.bit_maps import bit_map, may_hold
 from matchcast.llm.components import components, renamed
 from matchcast.llm.copies import with_first_copy
 from matchcast.llm.rows import plain_text, settled
@@ -21,6 +22,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 20, 4
 #: Turns in which buckets elect a hub before the members still open are compared with each other.
 HUB_TURNS = 2
+#: Bits of the map that tells which documents have candidates: 8 MB, however many there are.
+SIEVE = 1 << 26
 #: Documents and shingles per side of a block aimed at.
 BLOCK, BLOCK_SHINGLES = 1000, 1_000_000
 #: Up to so many documents of a block, a shingle's pairs are counted one by one; above, by a matrix product.
@@ -78,8 +81,9 @@ def _shared(members: DataFrame) -> DataFrame:
 def _classes(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """(node, component) of documents linked by similar texts; see near_duplicate_classes for the rounds."""
     wanted = members.select("doc").distinct()
-    sets = settled(texts.join(wanted, F.col("doc_id") == F.col("doc"), "left_semi").mapInPandas(
-        _shingle_sets, "doc long, shingles array<int>"))
+    # Texts stay where they are read: a map of fixed size says which are wanted. A few more pass, and are joined with nothing.
+    sieve = bit_map(wanted, "doc", SIEVE)
+    sets = settled(texts.mapInPandas(lambda batches: _shingle_sets(batches, sieve), "doc long, shingles array<int>"))
     classes = wanted.select(F.col("doc").alias("node"), F.col("doc").alias("component"))
     members = members.withColumn("class", F.col("doc"))
     tried: DataFrame | None = None
@@ -227,10 +231,11 @@ def _common(sets: list[np.ndarray], size: np.ndarray, n_left: int) -> np.ndarray
     return common
 
 
-def _shingle_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Distinct shingles per text as 32-bit hashes; rows that share an id give one row."""
+def _shingle_sets(batches: Iterator[pd.DataFrame], sieve: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Distinct shingles, as 32-bit hashes, of each text whose id may be wanted."""
     hasher = WordHasher()
     for batch in batches:
+        batch = batch[may_hold(sieve, batch["doc_id"].to_numpy())]
         for part in in_small_groups(batch["text"].str.len()):
             rows = batch.iloc[part]
             value, text = shingles(*hasher(rows["text"].tolist()), WORDS)
