@@ -16,14 +16,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchcast.plans import club_names, forecasting, history, ingest, modeling, seasons, versions
+from matchcast.plans import (
+    club_names, forecasting, history, ingest, modeling, refresh, replay, seasons, stored_profiles, tuning, versions,
+)
 
 
 def jobs() -> dict:
     """Every job of the plans modules: public functions of (spark, folder)
     that return a DataFrame."""
     found = {}
-    for module in (history, modeling, forecasting, ingest, seasons, versions, club_names):
+    for module in (history, modeling, forecasting, ingest, seasons, versions, club_names,
+                   refresh, stored_profiles, replay, tuning):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             sig = inspect.signature(fn)
             if (fn.__module__ == module.__name__ and list(sig.parameters)[:2] == ["spark", "folder"]
@@ -32,13 +35,21 @@ def jobs() -> dict:
     return found
 
 
-def settings(job: Callable, given: list[str]) -> dict[str, str]:
-    """NAME=VALUE texts as arguments for those parameters of ``job`` that take text."""
-    names = {n for n, p in inspect.signature(job).parameters.items() if str(p.annotation).startswith("str")} - {"folder"}
+#: How a setting's text becomes an argument, by the start of the parameter's annotation.
+READ = {"str": str, "float": float, "int": int, "bool": lambda text: {"true": True, "false": False}[text.lower()]}
+
+
+def settings(job: Callable, given: list[str]) -> dict[str, object]:
+    """NAME=VALUE texts as arguments for those parameters of ``job`` that take text, a number, or true or false."""
+    kinds = {n: str(p.annotation).split(" ")[0] for n, p in inspect.signature(job).parameters.items() if n != "folder"}
+    readers = {n: READ[kind] for n, kind in kinds.items() if kind in READ}
     found = dict(text.partition("=")[::2] for text in given)
-    if unknown := set(found) - names:
-        raise SystemExit(f"no such setting: {', '.join(sorted(unknown))}; this job takes {', '.join(sorted(names)) or 'none'}")
-    return found
+    if unknown := set(found) - set(readers):
+        raise SystemExit(f"no such setting: {', '.join(sorted(unknown))}; this job takes {', '.join(sorted(readers)) or 'none'}")
+    try:
+        return {name: readers[name](text) for name, text in found.items()}
+    except (KeyError, ValueError):
+        raise SystemExit(f"a setting has a value of the wrong kind: {' '.join(given)}") from None
 
 
 def main(argv: list[str] | None = None) -> None:

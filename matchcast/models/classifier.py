@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchcast import schema as S
-from matchcast.models.features import FULL, FeatureSpec, assembler, fit_vocabularies
+from matchcast.models.features import FULL, INDEX_SUFFIX, FeatureSpec, assembler, fit_vocabularies
 
 DEFAULT_MODEL_NAME = "Forecaster 5.0"
 
@@ -139,14 +139,15 @@ def score_all(model: PipelineModel, rows: DataFrame, keep: list[str], valid: Col
                           *[F.when(F.col("__known"), F.col("p_" + o)).alias("p_" + o) for o in S.OUTCOMES])
 
 
-def coefficients(spark: SparkSession, model: PipelineModel, spec: FeatureSpec = FULL) -> DataFrame:
+def coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """One row per class label and term (features, then 'intercept'), on the
     original feature scale. The parameters are a small fixed-size matrix."""
     lr = logistic_stage(model)
     labels = labels_of(model)
     matrix = lr.coefficientMatrix.toArray()
     intercepts = lr.interceptVector.toArray()
-    names = spec.feature_names
+    inputs = next(s for s in model.stages if isinstance(s, VectorAssembler)).getInputCols()
+    names = [n.removesuffix(INDEX_SUFFIX) for n in inputs]
     rows = []
     for k, label in enumerate(labels):
         rows += [(label, names[j], float(matrix[k][j])) for j in range(len(names))]

@@ -41,6 +41,7 @@ class FeatureSpec:
 
 FULL = FeatureSpec()
 PRE_MATCH = FeatureSpec(numeric=tuple(S.PRE_MATCH_NUMERIC), categorical=tuple(S.PRE_MATCH_CATEGORICAL))
+SPECS = {"all": FULL, "pre_match": PRE_MATCH}
 
 
 def category_indexer(spec: FeatureSpec = FULL, handle_invalid: str = "skip") -> StringIndexer:

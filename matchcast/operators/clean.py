@@ -20,7 +20,8 @@ def complete_rows(df: DataFrame) -> DataFrame:
 
 def rename_over_under(df: DataFrame) -> DataFrame:
     """Rename ``BbMx>2.5`` style columns to sign-free names; absent ones are ignored."""
-    present = {old: new for old, new in S.OVER_UNDER_RENAMES.items() if old in df.columns}
+    columns = df.columns
+    present = {old: new for old, new in S.OVER_UNDER_RENAMES.items() if old in columns}
     return df.withColumnsRenamed(present) if present else df
 
 
@@ -32,11 +33,12 @@ def cast_columns(df: DataFrame, ints: list[str] = S.INT_COLUMNS, doubles: list[s
     Output order: ``passthrough`` columns, ints, doubles, then the remaining
     text columns in input order. A listed column that is absent is an error.
     """
-    missing = [n for n in list(ints) + list(doubles) if n not in df.columns]
+    columns = df.columns
+    missing = [n for n in list(ints) + list(doubles) if n not in columns]
     if missing:
         raise ValueError(f"columns to cast are missing: {missing}")
     typed = set(ints) | set(doubles) | set(drop) | set(passthrough)
-    rest = [n for n in df.columns if n not in typed]
+    rest = [n for n in columns if n not in typed]
     return df.select(
         *[c(n) for n in passthrough],
         *[text_to_int(c(n)).alias(n) for n in ints],
@@ -45,6 +47,17 @@ def cast_columns(df: DataFrame, ints: list[str] = S.INT_COLUMNS, doubles: list[s
     )
 
 
+def numeric_columns(quarter_handicap: bool = False) -> tuple[list[str], list[str]]:
+    """The int and the double columns of the match table.
+
+    The Asian handicap size comes in quarters. By default it is cut to an
+    int; with ``quarter_handicap`` it is a double and keeps them.
+    """
+    if not quarter_handicap:
+        return S.INT_COLUMNS, S.DOUBLE_COLUMNS
+    return [n for n in S.INT_COLUMNS if n != S.HANDICAP], [*S.DOUBLE_COLUMNS, S.HANDICAP]
+
+
 def evaluate_once(df: DataFrame) -> DataFrame:
     """Compute each row's columns once before filtering on them.
 

@@ -3,9 +3,9 @@
 The season files arrive as lines (see :mod:`matchcast.sources.season_files`).
 Ingest keeps files whose path ends exactly in '.csv', reads each under its own
 header, stacks them on the columns every file has, renames the over/under
-columns, casts the listed int and double columns, drops the date and every
-row with a null or NaN, and writes unpartitioned Parquet that never
-overwrites. Lines that ingest drops can be set aside with the names of the
+columns, casts the listed int and double columns (the handicap size with its
+quarters on request), drops the date and every row with a null or NaN, and
+writes unpartitioned Parquet that never overwrites. Lines that ingest drops can be set aside with the names of the
 columns that made them incomplete.
 """
 
@@ -34,20 +34,29 @@ def stacked_text(lines: DataFrame, suffix: str = SF.SEASON_SUFFIX) -> DataFrame:
     return clean.rename_over_under(stack_season_lines(lines, RAW_ORDER, suffix))
 
 
-def typed_rows(lines: DataFrame, suffix: str = SF.SEASON_SUFFIX) -> DataFrame:
-    """file_path, line_no, then ints, doubles and text columns; nothing dropped."""
-    return clean.cast_columns(stacked_text(lines, suffix), passthrough=KEYS)
+def typed_rows(lines: DataFrame, suffix: str = SF.SEASON_SUFFIX, quarter_handicap: bool = False) -> DataFrame:
+    """file_path, line_no, then ints, doubles and text columns; nothing dropped.
+
+    With ``quarter_handicap`` the handicap size is a double, in its usual place.
+    """
+    ints, doubles = clean.numeric_columns(quarter_handicap)
+    typed = clean.cast_columns(stacked_text(lines, suffix), ints, doubles, passthrough=KEYS)
+    if not quarter_handicap:
+        return typed
+    first = KEYS + S.INT_COLUMNS + S.DOUBLE_COLUMNS
+    return typed.select(*[S.c(n) for n in first + [n for n in typed.columns if n not in first]])
 
 
 def value_columns(df: DataFrame) -> list[str]:
     return [n for n in df.columns if n not in KEYS]
 
 
-def clean_rows(lines: DataFrame, suffix: str = SF.SEASON_SUFFIX) -> DataFrame:
+def clean_rows(lines: DataFrame, suffix: str = SF.SEASON_SUFFIX, quarter_handicap: bool = False) -> DataFrame:
     """The cleaned match table: complete typed rows, ints, doubles, then text."""
-    typed = typed_rows(lines, suffix)
+    typed = typed_rows(lines, suffix, quarter_handicap)
     cols = value_columns(typed)
-    return clean.drop_incomplete(clean.evaluate_once(typed.select(*[S.c(n) for n in cols])), cols)
+    return clean.drop_incomplete(clean.evaluate_once(typed.select(*[S.c(n) for n in cols])), cols,
+                                 clean.numeric_columns(quarter_handicap)[1])
 
 
 def quarantined_rows(lines: DataFrame, suffix: str = SF.SEASON_SUFFIX) -> DataFrame:
@@ -59,7 +68,7 @@ def quarantined_rows(lines: DataFrame, suffix: str = SF.SEASON_SUFFIX) -> DataFr
 
 
 def ingest(lines: DataFrame, path: str, quarantine_path: str | None = None,
-           suffix: str = SF.SEASON_SUFFIX) -> DataFrame:
+           suffix: str = SF.SEASON_SUFFIX, quarter_handicap: bool = False) -> DataFrame:
     """Write the cleaned table to ``path`` (failing if it exists) and, if
     asked, the dropped lines beside it; returns the table read back.
 
@@ -67,12 +76,13 @@ def ingest(lines: DataFrame, path: str, quarantine_path: str | None = None,
     rows are kept (memory, then disk) for the two writes and released after.
     """
     if not quarantine_path:
-        parquet.write_new(clean_rows(lines, suffix), path)
+        parquet.write_new(clean_rows(lines, suffix, quarter_handicap), path)
         return lines.sparkSession.read.parquet(path)
     parquet.require_absent(lines.sparkSession, quarantine_path)
-    typed = typed_rows(lines, suffix)
+    typed = typed_rows(lines, suffix, quarter_handicap)
     cols = value_columns(typed)
-    flagged = typed.withColumn("bad_columns", clean.bad_columns(cols)).persist()
+    bad = clean.bad_columns(cols, clean.numeric_columns(quarter_handicap)[1])
+    flagged = typed.withColumn("bad_columns", bad).persist()
     try:
         complete = flagged.where(F.size("bad_columns") == 0).select(*[S.c(n) for n in cols])
         parquet.write_new(complete, path)
@@ -145,33 +155,38 @@ def rows_dropped_per_file(spark: SparkSession, folder: str) -> DataFrame:
                       (data_rows - kept).alias("dropped_rows"))
 
 
-def ingest_season_files(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+def ingest_season_files(spark: SparkSession, folder: str, path: str | None = None,
+                        quarter_handicap: bool = False) -> DataFrame:
     """Build the match table from the season lines and write it to ``path``
     (a new folder by default); returns the written table."""
     out = path or session.fresh_dir(spark, "match_table")
-    return ingest(season_lines(spark, folder), out)
+    return ingest(season_lines(spark, folder), out, quarter_handicap=quarter_handicap)
 
 
-def write_match_parquet(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+def write_match_parquet(spark: SparkSession, folder: str, path: str | None = None,
+                        quarter_handicap: bool = False) -> DataFrame:
     """Write the cleaned rows as Parquet that refuses to overwrite; returns
     them read back from the path."""
     out = path or session.fresh_dir(spark, "match_parquet")
-    parquet.write_new(clean_rows(season_lines(spark, folder)), out)
+    parquet.write_new(clean_rows(season_lines(spark, folder), quarter_handicap=quarter_handicap), out)
     return spark.read.parquet(out)
 
 
-def materialize_match_table(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+def materialize_match_table(spark: SparkSession, folder: str, path: str | None = None,
+                            quarter_handicap: bool = False) -> DataFrame:
     """The match table at ``path``, built from the season lines only when the
     path is absent. The default path is one per application and data folder."""
     out = path or session.folder_dir(spark, "materialized", folder)
-    return parquet.materialize_if_absent(spark, out, lambda: clean_rows(season_lines(spark, folder)))
+    return parquet.materialize_if_absent(spark, out, lambda: clean_rows(
+        season_lines(spark, folder), quarter_handicap=quarter_handicap))
 
 
-def quarantine_incomplete_lines(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+def quarantine_incomplete_lines(spark: SparkSession, folder: str, path: str | None = None,
+                                quarter_handicap: bool = False) -> DataFrame:
     """Ingest, keeping the dropped lines beside the clean table; returns the
     quarantined lines read back."""
     out = path or session.fresh_dir(spark, "match_table")
-    ingest(season_lines(spark, folder), out, quarantine_path_for(out))
+    ingest(season_lines(spark, folder), out, quarantine_path_for(out), quarter_handicap=quarter_handicap)
     return spark.read.parquet(quarantine_path_for(out))
 
 

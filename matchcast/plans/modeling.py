@@ -24,8 +24,8 @@ from matchcast.plans.history import complete_history
 
 SPLIT = "split"
 
-# Models fitted in this application, by (application, data folder, name, spec,
-# settings), mapped to the root they were saved under.
+# Models saved in this application, by (application, data folder, name), mapped
+# to the root they were saved under.
 _SAVED: dict[tuple, str] = {}
 
 
@@ -71,8 +71,8 @@ def index_label(spark: SparkSession, folder: str) -> DataFrame:
     return FE.label_table(train_rows(split_rows(spark, folder)))
 
 
-def _key(spark: SparkSession, folder: str, name: str, spec: FE.FeatureSpec, reg: M.Regularization) -> tuple:
-    return (spark.sparkContext.applicationId, folder.rstrip("/"), name, spec, reg)
+def _key(spark: SparkSession, folder: str, name: str) -> tuple:
+    return spark.sparkContext.applicationId, folder.rstrip("/"), name
 
 
 def _model_columns(rows: DataFrame) -> DataFrame:
@@ -114,13 +114,20 @@ def evaluation(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def train_result_model(spark: SparkSession, folder: str, model_name: str = M.DEFAULT_MODEL_NAME,
-                       models_root: str | None = None) -> DataFrame:
+                       models_root: str | None = None, features: str = "all",
+                       penalty: float = M.DEFAULT.reg_param) -> DataFrame:
     """Fit the result classifier, save it under ``model_name`` (replacing an
-    earlier one) and report held-out accuracy."""
-    model, rows = fit_result_model(spark, folder)
+    earlier one) and report held-out accuracy.
+
+    ``features`` is 'all' or 'pre_match' (only what is known before kick-off),
+    ``penalty`` the weight of the elastic-net penalty.
+    """
+    if features not in FE.SPECS:
+        raise ValueError(f"features are one of {', '.join(FE.SPECS)}, not {features!r}")
+    model, rows = fit_result_model(spark, folder, FE.SPECS[features], M.Regularization(reg_param=penalty))
     root = models_root or session.models_root(spark, folder)
     M.save(model, root, model_name)
-    _SAVED[_key(spark, folder, model_name, FE.FULL, M.DEFAULT)] = root
+    _SAVED[_key(spark, folder, model_name)] = root
     return evaluate_now(model, rows).select(
         F.lit(model_name).alias("model_name"), "train_rows", "test_rows", "accuracy")
 
@@ -135,7 +142,7 @@ def result_model(spark: SparkSession, folder: str, model_name: str = M.DEFAULT_M
     """
     if models_root:
         return M.load(models_root, model_name)
-    key = _key(spark, folder, model_name, FE.FULL, M.DEFAULT)
+    key = _key(spark, folder, model_name)
     if key not in _SAVED:
         train_result_model(spark, folder, model_name)
     return M.load(_SAVED[key], model_name)

@@ -37,6 +37,7 @@ OVER_UNDER_RENAMES = {
     "BbAv<2.5": "BbAvlt25",
 }
 
+HANDICAP = "BbAHh"
 HOME, AWAY = "HomeTeam", "AwayTeam"
 PAIR = [HOME, AWAY]
 LABEL = "FTR"

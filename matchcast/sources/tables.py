@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 MATCH_HISTORY = "match_history"
 SEASON_LINES = "season_lines"
+REISSUED_LINES = "reissued_lines"
 FIXTURE_REQUESTS = "fixture_requests"
 
 
@@ -31,6 +32,11 @@ def season_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, SEASON_LINES)
 
 
+def reissued_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Later issues of some season files, in the form of :func:`season_lines`."""
+    return read_table(spark, folder, REISSUED_LINES)
+
+
 def fixture_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast requests, delivered at least once (a repeated request_id is a copy)."""
     return read_table(spark, folder, FIXTURE_REQUESTS)
