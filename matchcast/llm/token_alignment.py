@@ -23,6 +23,8 @@ from matchcast.llm.word_hashes import in_small_groups
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Irregular pairs, the most frequent ones, whose counts every task gets: some 6 MB. The others are joined.
 COMMON_PAIRS = 1 << 18
+#: Links that a task works on at a time.
+PART = 1 << 19
 #: An id pair is one number: A's id times this, plus B's.
 PAIR = 1 << 32
 
@@ -217,30 +219,43 @@ def _aligned(batches: Iterator[pa.RecordBatch], definition: str, model: bytes) -
             ], ["row", "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "regular", "irregular"])
 
 
+def _in_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with at most PART links each, or one text."""
+    links = sum(batch[c].value_lengths().to_numpy(zero_copy_only=False) for c in ("regular", "irregular"))
+    for part in in_small_groups(links.tolist(), PART):
+        yield batch[part]
+
+
 def _by_vocabulary(batches: Iterator[pa.RecordBatch], same: np.ndarray) -> Iterator[pa.RecordBatch]:
     """How often each A id is linked to the B id with the same bytes, over all of a task's rows."""
     counts = np.zeros(len(same), np.int64)
     for batch in batches:
-        counts += np.bincount(batch["regular"].flatten().to_numpy(zero_copy_only=False), minlength=len(same))
+        ids = batch["regular"].flatten().to_numpy(zero_copy_only=False)
+        for at in range(0, len(ids), PART):
+            counts += np.bincount(ids[at : at + PART], minlength=len(same))
     a = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(a * PAIR + same[a]), pa.array(counts[a])], ["pair", "n"])
 
 
 def _summed(batches: Iterator[pa.RecordBatch], table: PairTable) -> Iterator[pa.RecordBatch]:
     """Sums over each text's links of known pairs; the pairs that the table lacks stay as a list."""
-    for batch in batches:
-        regular, irregular = (batch[c].flatten().to_numpy(zero_copy_only=False) for c in ("regular", "irregular"))
-        row_of = lambda c: np.repeat(np.arange(batch.num_rows), batch[c].value_lengths().to_numpy(zero_copy_only=False))
-        of_regular, of_irregular = row_of("regular"), row_of("irregular")
-        at = np.minimum(np.searchsorted(table.pairs, irregular), max(0, len(table.pairs) - 1))
-        known = table.pairs[at] == irregular if len(table.pairs) else np.zeros(0, bool)
-        totals = []
-        for by_a, by_pair in ((table.regular_best, table.best), (table.regular_n, table.n)):
-            total = np.zeros(batch.num_rows, np.int64)
-            np.add.at(total, of_regular, by_a[regular])
-            np.add.at(total, of_irregular[known], by_pair[at[known]])
-            totals.append(pa.array(total))
-        names = ["row", "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]
-        yield pa.RecordBatch.from_arrays(
-            [*[batch[c] for c in names], *totals, _lists(irregular[~known], of_irregular[~known], batch.num_rows)],
-            [*names, "n_best", "count_sum", "rare"])
+    names = ["row", "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]
+    for part in (part for batch in batches for part in _in_parts(batch)):
+        regular, irregular = (part[c].flatten().to_numpy(zero_copy_only=False) for c in ("regular", "irregular"))
+        stop, stop_irregular = (np.cumsum(part[c].value_lengths().to_numpy(zero_copy_only=False)) for c in ("regular", "irregular"))
+        at = np.searchsorted(table.pairs, irregular)
+        known = np.zeros(len(irregular), bool)
+        inside = at < len(table.pairs)
+        known[inside] = table.pairs[at[inside]] == irregular[inside]
+        at[~known] = len(table.pairs)  # stands for a pair that counts nothing here
+        totals = [
+            pa.array(_per_text(by_a[regular], stop) + _per_text(np.append(by_pair, 0)[at], stop_irregular))
+            for by_a, by_pair in ((table.regular_best, table.best), (table.regular_n, table.n))]
+        rest = np.concatenate([[0], np.cumsum(~known)])
+        rare = pa.ListArray.from_arrays(np.concatenate([[0], rest[stop_irregular]]).astype(np.int32), irregular[~known])
+        yield pa.RecordBatch.from_arrays([*[part[c] for c in names], *totals, rare], [*names, "n_best", "count_sum", "rare"])
+
+
+def _per_text(values: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Sums of the values up to each stop from the one before."""
+    return np.diff(np.concatenate([[0], np.cumsum(values)])[stops], prepend=0)
