@@ -23,8 +23,8 @@ from matchcast.llm.word_hashes import in_small_groups
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Irregular pairs, the most frequent ones, whose counts every task gets: some 6 MB. The others are joined.
 COMMON_PAIRS = 1 << 18
-#: Links that a task works on at a time.
-PART = 1 << 19
+#: Characters, and links, that a task works on at a time; a longer text makes a part of its own.
+TEXT, PART = 1 << 17, 1 << 18
 #: An id pair is one number: A's id times this, plus B's.
 PAIR = 1 << 32
 
@@ -207,7 +207,7 @@ def _aligned(batches: Iterator[pa.RecordBatch], definition: str, model: bytes) -
     both = tokenizers(definition, model)
     for batch in batches:
         texts = batch["text"].to_pylist()
-        for part in in_small_groups(list(map(len, texts))):
+        for part in in_small_groups(list(map(len, texts)), TEXT):
             found, n = align(texts[part], both), part.stop - part.start
             digests = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in found.groups]
             other = ~found.regular
