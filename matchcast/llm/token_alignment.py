@@ -7,6 +7,7 @@ import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -101,7 +102,7 @@ def align(texts: list[str], both: Tokenizers) -> Aligned:
         else:
             a_ids[i], b_ids[i] = [], []
     n_a, n_b = (np.array([len(x) for x in ids], np.int64) for ids in (a_ids, b_ids))
-    a, b = (np.fromiter((i for x in ids for i in x), np.int64, n.sum()) for ids, n in ((a_ids, n_a), (b_ids, n_b)))
+    a, b = (np.fromiter(chain.from_iterable(ids), np.int64, n.sum()) for ids, n in ((a_ids, n_a), (b_ids, n_b)))
     ends_a, ends_b = np.cumsum(both.length_a[a]), np.cumsum(both.length_b[b])
 
     marks = np.zeros(sizes.sum() + 1, np.uint8)
@@ -182,10 +183,8 @@ def aligned_documents(docs: DataFrame, definition: str, model: bytes, common_pai
 
 def pair_counts(aligned: DataFrame, same: np.ndarray) -> DataFrame:
     """(pair, n, regular, best): links of each id pair in the corpus, and whether no pair of its B id has more."""
-    regular = aligned.select("regular").mapInArrow(lambda batches: _by_vocabulary(batches, same), "pair long, n long").groupBy(
-        "pair").agg(F.sum("n").alias("n")).withColumn("regular", F.lit(True))
-    others = aligned.select(F.explode("irregular").alias("pair")).groupBy("pair").agg(F.count(F.lit(1)).alias("n"))
-    counts = settled(regular.unionByName(others.withColumn("regular", F.lit(False))).groupBy("pair").agg(
+    counts = settled(aligned.select("regular", "irregular").mapInArrow(
+        lambda batches: _counted(batches, same), "pair long, n long, regular boolean").groupBy("pair").agg(
         F.sum("n").alias("n"), F.max("regular").alias("regular")))
     highest = counts.groupBy((F.col("pair") % PAIR).alias("b")).agg(F.max("n").alias("highest"))
     return settled(counts.join(highest, F.col("pair") % PAIR == F.col("b")).select(
@@ -226,15 +225,19 @@ def _in_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch[part]
 
 
-def _by_vocabulary(batches: Iterator[pa.RecordBatch], same: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """How often each A id is linked to the B id with the same bytes, over all of a task's rows."""
+def _counted(batches: Iterator[pa.RecordBatch], same: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Links of a task's rows: irregular pairs part by part, regular ones at the end, from one vector by A id."""
+    found = lambda pairs, n, regular: pa.RecordBatch.from_arrays(
+        [pa.array(pairs), pa.array(n), pa.array(np.full(len(n), regular))], ["pair", "n", "regular"])
     counts = np.zeros(len(same), np.int64)
     for batch in batches:
-        ids = batch["regular"].flatten().to_numpy(zero_copy_only=False)
-        for at in range(0, len(ids), PART):
-            counts += np.bincount(ids[at : at + PART], minlength=len(same))
+        regular, irregular = (batch[c].flatten().to_numpy(zero_copy_only=False) for c in ("regular", "irregular"))
+        for at in range(0, len(regular), PART):
+            counts += np.bincount(regular[at : at + PART], minlength=len(same))
+        for at in range(0, len(irregular), PART):
+            yield found(*np.unique(irregular[at : at + PART], return_counts=True), False)
     a = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(a * PAIR + same[a]), pa.array(counts[a])], ["pair", "n"])
+    yield found(a * PAIR + same[a], counts[a], True)
 
 
 def _summed(batches: Iterator[pa.RecordBatch], table: PairTable) -> Iterator[pa.RecordBatch]:
