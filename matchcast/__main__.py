@@ -17,7 +17,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from matchcast.plans import (
-    club_names, forecasting, history, ingest, modeling, refresh, replay, seasons, stored_profiles, tuning, versions,
+    club_names, drift, forecasting, history, ingest, modeling, refresh, replay, score_lines, seasons, stored_profiles,
+    tuning, versions,
 )
 
 
@@ -26,7 +27,7 @@ def jobs() -> dict:
     that return a DataFrame."""
     found = {}
     for module in (history, modeling, forecasting, ingest, seasons, versions, club_names,
-                   refresh, stored_profiles, replay, tuning):
+                   refresh, stored_profiles, replay, tuning, drift, score_lines):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             sig = inspect.signature(fn)
             if (fn.__module__ == module.__name__ and list(sig.parameters)[:2] == ["spark", "folder"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -37,3 +37,41 @@ def unify_club_names(spark: SparkSession, folder: str) -> DataFrame:
     clubs = keyed.where("matches > 0").groupBy("key").agg(
         F.min(F.struct(-F.col("matches"), "name"))["name"].alias("club"))
     return keyed.join(clubs, "key", "left").select("name", "club", "matches", "requests")
+
+
+#: Characters in a part of a name, and suggestions for each unknown one.
+PART, SUGGESTIONS = 3, 3
+
+
+def name_parts(name: Column) -> Column:
+    """The distinct runs of three characters in a name with a space at each end."""
+    padded = F.concat(F.lit(" "), name, F.lit(" "))
+    runs = F.transform(F.sequence(F.lit(1), F.length(padded) - PART + 1), lambda i: F.substring(padded, i, F.lit(PART)))
+    return F.when(F.length(padded) >= PART, F.array_distinct(runs)).otherwise(F.array().cast("array<string>"))
+
+
+def suggest_club_names(spark: SparkSession, folder: str) -> DataFrame:
+    """For every requested club without a match, the three known clubs spelled most like it.
+
+    Names compare as in :func:`unify_club_names`. Their similarity is the share
+    of three-character parts that both have among those that either has; ties
+    go to the smaller name. Only names that share a part are compared. A name
+    that shares none with any club has one row without a suggestion.
+    """
+    clubs = unify_club_names(spark, folder).where("matches > 0").select("club").distinct().select(
+        same_club("club").alias("known"), "club")
+    sides = F.explode(F.array(S.HOME, S.AWAY)).alias("spelled")
+    asked = tables.fixture_requests(spark, folder).select("request_id", sides).where("spelled IS NOT NULL").distinct()
+    names = asked.select("spelled").distinct().withColumn("name", same_club("spelled"))
+    unknown = names.join(clubs, F.col("name") == F.col("known"), "left_anti")
+    requests = asked.join(unknown, "spelled").groupBy("name").agg(F.count_distinct("request_id").alias("requests"))
+
+    parts = lambda frame, name: frame.withColumn("parts", name_parts(F.col(name))).withColumn(f"n_{name}", F.size("parts")).withColumn(
+        "part", F.explode("parts")).drop("parts")
+    shared = parts(unknown.select("name").distinct(), "name").join(parts(clubs, "known"), "part").groupBy(
+        "name", "known", "club", "n_name", "n_known").agg(F.count(F.lit(1)).alias("both"))
+    alike = shared.withColumn("similarity", F.col("both") / (F.col("n_name") + F.col("n_known") - F.col("both")))
+    best = Window.partitionBy("name").orderBy(F.desc("similarity"), "known")
+    ranked = alike.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= SUGGESTIONS)
+    return requests.join(ranked, "name", "left").select(
+        "name", F.coalesce("rank", F.lit(1)).alias("rank"), "club", "similarity", "requests")
