@@ -14,8 +14,10 @@ from matchcast.llm.rows import plain_text
 
 #: Permitted sequence lengths in bytes, as byte-level models take them.
 CAPACITIES = (2048, 4096, 8192, 16384)
-#: What a sequence costs beside its length: a bin is worth opening only if it is filled.
-OVERHEAD = 64
+#: A sequence costs as much as its length, a fixed start, and attention, which grows
+#: with the square: at ATTENTION bytes it costs as much as everything else.
+START = 64
+ATTENTION = 65_536
 #: Pieces packed together; a task with more goes on with the next group.
 GROUP = 50_000
 
@@ -32,8 +34,11 @@ def pack(docs: DataFrame, length: Column | None = None, capacities: Sequence[int
 
     Longest first, each piece goes to the bin with the least room that still
     takes it. If none does, a bin opens, of the length that costs least per
-    unit given what the group still has to pack. At the end each bin shrinks
-    to the smallest permitted length that holds its contents. A document
+    unit given what the group still has to pack (:func:`cost`). Long bins cost
+    more, short ones are harder to fill, so a group is packed once with each
+    permitted length as the shortest to open, and the cheapest outcome stays.
+    At the end each bin shrinks to the smallest permitted length that holds
+    its contents. A document
     longer than the largest length is cut into pieces of that length and a rest.
 
     Takes rows with doc_id and text; ``length`` is a document's length (by
@@ -44,7 +49,8 @@ def pack(docs: DataFrame, length: Column | None = None, capacities: Sequence[int
     length 0 or null go nowhere. Other columns are left out.
 
     Each task packs the rows it reads, in groups of bounded size, so nothing
-    is shuffled, however many documents there are.
+    is shuffled, however many documents there are. Which documents share a bin,
+    and bin_id, therefore depend on how the rows are split into partitions.
     """
     sizes = sorted(set(capacities))
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -81,11 +87,22 @@ def _groups(batches: Iterator[pd.DataFrame], largest: int) -> Iterator[tuple[lis
         yield ids, lengths
 
 
-def pack_group(lengths: Sequence[int], sizes: Sequence[int]) -> Iterator[tuple[int, int, list[Piece]]]:
+def cost(size: int) -> float:
+    """What training on a sequence of a permitted length costs, in units of length."""
+    return START + size + size * size / ATTENTION
+
+
+def pack_group(lengths: Sequence[int], sizes: Sequence[int]) -> list[tuple[int, int, list[Piece]]]:
     """(capacity, used, pieces) of each bin; ``sizes`` in ascending order."""
     largest = sizes[-1]
     pieces = [(i, at, min(largest, n - at)) for i, n in enumerate(lengths) for at in range(0, n, largest)]
     pieces.sort(key=lambda p: (-p[2], p[0], p[1]))
+    tried = (_downsized(_best_fit(pieces, sizes[k:]), sizes) for k in range(len(sizes)))
+    return min(tried, key=lambda bins: sum(cost(capacity) for capacity, _, _ in bins))
+
+
+def _best_fit(pieces: Sequence[Piece], sizes: Sequence[int]) -> list[list[Piece]]:
+    """Bins of pieces, which come longest first; ``sizes`` are the lengths that may be opened."""
     left = sum(p[2] for p in pieces)
     rooms: list[tuple[int, int]] = []  # (room, bin), ascending
     bins: list[list[Piece]] = []
@@ -101,11 +118,15 @@ def pack_group(lengths: Sequence[int], sizes: Sequence[int]) -> Iterator[tuple[i
         left -= n
         if room > n:
             insort(rooms, (room - n, k))
-    for held in bins:
-        used = sum(p[2] for p in held)
-        yield sizes[bisect_left(sizes, used)], used, held
+    return bins
+
+
+def _downsized(bins: list[list[Piece]], sizes: Sequence[int]) -> list[tuple[int, int, list[Piece]]]:
+    """Each bin with the smallest permitted length that holds its contents, and how much they fill."""
+    filled = ((sum(p[2] for p in held), held) for held in bins)
+    return [(sizes[bisect_left(sizes, used)], used, held) for used, held in filled]
 
 
 def _least_cost(n: int, left: int, sizes: Sequence[int]) -> int:
     """The length with the least cost per unit it will hold: this piece and what is left to fill the room."""
-    return min((s for s in sizes if s >= n), key=lambda s: ((s + OVERHEAD) / min(s, left), s))
+    return min((s for s in sizes if s >= n), key=lambda s: (cost(s) / min(s, left), s))
