@@ -16,23 +16,27 @@ MAX_REPEATED = 50
 MAX_SYMBOLS = 50
 MAX_DUP_LINES = 20
 WORD_LENGTH = (2.0, 15.0)
-#: A host whose shrunk failure rate reaches this loses all its documents.
-MAX_HOST_RATE = 0.7
+#: A host loses all its documents if its odds of failing are this many times those
+#: of all hosts, even with its rate taken lower by so many standard deviations.
+MAX_ODDS = 3.0
+DEVIATIONS = 2.0
 
 SPACE = r"[\x20\x09-\x0D]"
 SPACE_CHARS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 
 
-def judge_documents(docs: DataFrame, host: Column | None = None, max_host_rate: float = MAX_HOST_RATE) -> DataFrame:
+def judge_documents(docs: DataFrame, host: Column | None = None, max_odds: float = MAX_ODDS) -> DataFrame:
     """Word and line counts of each document, and whether it and its host pass.
 
     Each document is tested against rules of its own. The failures are counted
     per host, and each host's rate is shrunk towards the rate of all hosts with
     a beta prior fitted to the hosts' own rates, so that a host with few
-    documents isn't condemned by two bad ones. A document is kept if it passes
-    the base rules (length, repetition) and its host's shrunk rate stays below
-    ``max_host_rate``.
+    documents isn't condemned by two bad ones. A host is poor if its odds of
+    failing are surely over ``max_odds`` times those of all documents: its rate
+    is taken at the lower end of what its number of documents leaves open. A
+    document is kept if it passes the base rules (length, repetition) and its
+    host isn't poor.
 
     ``host`` defaults to the column source; documents without one form a host
     of their own. Null and empty texts have no words and fail. Each input row
@@ -50,7 +54,8 @@ def judge_documents(docs: DataFrame, host: Column | None = None, max_host_rate:
     }))
     rates = host_rates(judged.groupBy("host").agg(
         F.count(F.lit(1)).alias("n_docs"), F.count_if(F.col("base_failed") | F.col("soft_failed")).alias("n_failed")))
-    verdicts = rates.where(F.col("rate") >= max_host_rate).select((F.reverse("host")).alias("tsoh"), "rate")
+    poor = F.col("least_rate") * (1 - F.col("mean")) > max_odds * F.col("mean") * (1 - F.col("least_rate"))
+    verdicts = rates.where(poor).select(F.reverse("host").alias("tsoh"), "rate")
     # Reversed, the key is dealt anew, so adaptive execution can split a host with very many documents.
     return (
         judged.join(verdicts, F.reverse(judged["host"]) == verdicts["tsoh"], "left")
@@ -62,6 +67,9 @@ def judge_documents(docs: DataFrame, host: Column | None = None, max_host_rate:
 def host_rates(hosts: DataFrame) -> DataFrame:
     """Add to hosts (n_docs, n_failed) the failure ``rate`` under an empirical beta prior.
 
+    ``least_rate`` is that rate less DEVIATIONS standard deviations of the
+    host's own posterior, and ``mean`` the rate of all documents.
+
     The prior's mean is the share of failures over all documents; its weight
     in documents comes from how much more the hosts' rates vary than chance
     alone would make them (method of moments, between 1 and 10,000).
@@ -77,8 +85,10 @@ def host_rates(hosts: DataFrame) -> DataFrame:
     spread = F.try_divide(between - (F.col("k") - 1) * chance, F.col("n") - F.try_divide("nn", "n") - F.col("k") + 1)
     share = F.least(F.greatest(F.coalesce(F.try_divide(spread, chance), F.lit(0.0)), F.lit(1 / 10_001)), F.lit(0.5))
     prior = total.select(F.coalesce(mean, F.lit(0.0)).alias("mean"), (1 / share - 1).alias("weight"))
+    rate = F.col("rate")
     return hosts.join(F.broadcast(prior)).withColumn(
-        "rate", (failed + F.col("mean") * F.col("weight")) / (n + F.col("weight"))).drop("mean", "weight")
+        "rate", (failed + F.col("mean") * F.col("weight")) / (n + F.col("weight"))).withColumn(
+        "least_rate", rate - DEVIATIONS * F.sqrt(rate * (1 - rate) / (n + F.col("weight") + 1))).drop("weight")
 
 
 def _measured(texts: DataFrame) -> DataFrame:

@@ -33,6 +33,17 @@ def test_a_poor_host_takes_its_documents_along_but_two_failures_do_not(make):
     assert kept[5000] and not kept[5001]
 
 
+def test_a_host_far_above_all_others_loses_its_documents(make):
+    good = " ".join(f"word{i}" for i in range(80))
+    text = lambda i, failing: "short" if i % 10 < failing else good
+    rows = [(i, text(i, 4), "poor.example") for i in range(200)]
+    rows += [(1000 + i, text(i // 20, 1), f"host{i % 20}.example") for i in range(4000)]
+    rows += [(9000 + i, text(i, 4), "small.example") for i in range(10)]
+    kept = {r["doc_id"] for r in host_rules.judge_documents(make(rows)).collect() if r["kept"]}
+    assert not kept & set(range(200))
+    assert kept == {i for i, t, host in rows if t == good and host != "poor.example"}
+
+
 def test_odd_and_empty_tables(make, odd, empty):
     got = host_rules.judge_documents(odd).collect()
     assert len(got) == odd.count()
