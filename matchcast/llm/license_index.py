@@ -34,6 +34,8 @@ class Template:
     base: bool = False
 
 
+#: Label of files that reserve all rights. Headers of free licences say so too, so it gives way to any other.
+RESERVED = "proprietary"
 #: Names of licences, and the notices that grant them without naming them.
 TEMPLATES = (
     Template("mit", "mit license", base=True),
@@ -44,7 +46,7 @@ TEMPLATES = (
     Template("mpl", "mozilla public license"),
     Template("bsd", "bsd license"),
     Template("isc", "isc license"),
-    Template("proprietary", "all rights reserved"),
+    Template(RESERVED, "all rights reserved"),
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and "
              "associated documentation files the software to deal in the software without restriction",
              ("permission is hereby granted free of charge", "without restriction")),
@@ -95,9 +97,10 @@ class _Index:
         for t, agreed in starts.items():
             if len(agreed) == self.looked_up[t]:
                 for start in set.intersection(*agreed):
-                    if start >= 0 and all(words[start + at : start + at + len(p)] == p for at, p in self.required[t]):
-                        part = words[start : start + len(self.words[t])]
-                        same = sum(x == y for x, y in zip(part, self.words[t], strict=False))
+                    # A file that leaves out a template's first words has its start before the file's.
+                    if all(start + at >= 0 and words[start + at : start + at + len(p)] == p for at, p in self.required[t]):
+                        part = words[max(start, 0) : start + len(self.words[t])]
+                        same = sum(x == y for x, y in zip(part, self.words[t][max(-start, 0) :], strict=False))
                         yield t, start, same / len(self.words[t])
 
 
@@ -153,11 +156,12 @@ def _scanned(batches: Iterator[pd.DataFrame], index: _Index) -> Iterator[pd.Data
         for text in batch["text"]:
             words = _words(text)
             found = list(index.matches(words))
+            labels = {index.templates[t].label for t, _, _ in found}
             base = [(start, index.templates[t].label) for t, start, _ in found if index.templates[t].base]
             rows.append((
                 len(words), len(base), min(base)[0] if base else None, max(base)[0] if base else None,
                 ",".join(sorted({label for _, label in base})),
-                ",".join(sorted({index.templates[t].label for t, _, _ in found})),
+                ",".join(sorted(labels - {RESERVED} or labels)),
                 max((share for _, _, share in found), default=0.0)))
         out = pd.DataFrame(rows, columns=names).astype({"first_word": "Int64", "last_word": "Int64"})
         out.insert(0, "doc_id", batch["doc_id"].to_numpy())

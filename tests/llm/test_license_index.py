@@ -33,6 +33,16 @@ def test_a_grant_is_found_without_its_name_and_needs_its_key_phrases(make):
     assert (got[3]["n_base"], got[3]["first_word"], got[3]["last_word"]) == (2, 1, 5)
 
 
+def test_reserved_rights_give_way_to_a_grant_and_grants_may_lack_their_first_words(make):
+    rows = [(1, "All rights reserved. Redistribution and use in source and binary forms, with or without modification, are permitted."),
+            (2, "Copyright. All rights reserved."),
+            (3, "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted"),
+            (4, "distribute this software for any purpose")]
+    got = {r["doc_id"]: r for r in license_index.license_scan(make(rows)).collect()}
+    assert [got[i]["labels"] for i in (1, 2, 3, 4)] == ["bsd", "proprietary", "isc", "isc"]
+    assert all(0 < r["score"] <= 1 for r in got.values())
+
+
 def test_odd_and_empty_tables(odd, empty):
     got = license_index.license_scan(odd).collect()
     assert len(got) == odd.count()
