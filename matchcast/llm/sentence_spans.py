@@ -20,7 +20,7 @@ def dedup_sentences(docs: DataFrame, long_pair: int = LONG_PAIR) -> DataFrame:
     """Cut sentences covered by a run of sentences that occurred before.
 
     From every sentence starts a run of three, or of two if these have
-    ``long_pair`` characters together. All runs are hashed and compared over
+    ``long_pair`` characters together, without outer white space. All runs are hashed and compared over
     all documents; each occurrence but the first (by document id, then
     position) is cut. Sentences compare in lower case without outer white
     space; what is not cut keeps its exact characters.
@@ -49,5 +49,5 @@ def _runs(pieces: Column, long_pair: int) -> Column:
 
         return F.when(F.size(known) >= 2, F.transform(F.sequence(F.lit(0), F.size(known) - 2), run))
 
-    return let(F.transform(pieces, lambda x: F.struct(
-        F.xxhash64(F.lower(F.rtrim(F.translate(x, "\r\n\t", "   ")))).alias("hash"), F.length(x).alias("chars"))), runs)
+    compared = F.transform(pieces, lambda x: F.lower(F.rtrim(F.translate(x, "\r\n\t", "   "))))
+    return let(F.transform(compared, lambda x: F.struct(F.xxhash64(x).alias("hash"), F.length(x).alias("chars"))), runs)

@@ -33,7 +33,7 @@ def _line_runs(pieces):
 def _sentence_runs(pieces):
     clean = [re.sub(r"[\r\n\t]", " ", p).rstrip(" ").lower() for p in pieces]
     for i in range(len(pieces) - 1):
-        n = 2 if len(pieces[i]) + len(pieces[i + 1]) >= sentence_spans.LONG_PAIR else 3
+        n = 2 if len(clean[i]) + len(clean[i + 1]) >= sentence_spans.LONG_PAIR else 3
         if i + n <= len(pieces):
             yield tuple(clean[i : i + n]), i, i + n
 
@@ -64,6 +64,14 @@ def test_a_passage_inside_other_documents_stays_only_once(make):
     assert got[3] == "Document 3 begins in its own way. It ends with number 3."
 
 
+def test_copies_with_other_spacing_are_found(make):
+    # Three sentences, of which two have 100 characters together only when the line breaks between them count.
+    first, second, third = "The ferry left the old pier at six in the morning.", "It carried forty people and one dog that day.", "All came back."
+    assert len(first) + len(second) < sentence_spans.LONG_PAIR <= len(first) + len(second) + 5
+    rows = [(1, f"{first}\n\n\n\n\n{second} {third} One."), (2, f"{first} {second} {third} Two.")]
+    assert _texts(sentence_spans.dedup_sentences(make(rows)).select("row.doc_id", "text"))[2] == "Two."
+
+
 def test_overlapping_windows_cut_a_block_and_a_repeat_within_a_text(make):
     block = "\n".join(f"line {i}" for i in range(5))
     rows = [(1, f"{block}\nmiddle\n{block}"), (2, f"top\n{block}"), (3, "line 0\nline 1\nother")]
