@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 #: The fit ends when no parameter's slope is steeper than this, in goals, and fails after so many steps.
 STEEPEST, MOST_STEPS = 1e-5, 500
 #: Earlier steps from which the curvature is estimated.
-REMEMBERED = 20
+REMEMBERED = 100
 
-Slope = Callable[[np.ndarray], tuple[float, np.ndarray]]
+Slope = Callable[[np.ndarray], np.ndarray]
 
 
 def fit_strengths(meetings: DataFrame) -> DataFrame:
@@ -51,11 +51,11 @@ def fit_strengths(meetings: DataFrame) -> DataFrame:
     seen = np.concatenate([[scored, at_home], clubs["scored"], -clubs["conceded"]]).astype(float)
     penalty = np.concatenate([[0.0, 0.0], np.ones(2 * n)])
 
-    def slope(at: np.ndarray) -> tuple[float, np.ndarray]:
+    def slope(at: np.ndarray) -> np.ndarray:
         sums = numbered.mapInPandas(lambda batches: _expected(batches, at), "number int, scored double, conceded double, at_home double")
         total = sums.groupBy("number").agg(*[F.sum(c).alias(c) for c in ("scored", "conceded", "at_home")]).toPandas().sort_values("number")
         expected = np.concatenate([[total["scored"].sum(), total["at_home"].sum()], total["scored"], -total["conceded"]])
-        return expected[0] - seen @ at + (penalty * at) @ at / 2, expected - seen + penalty * at
+        return expected - seen + penalty * at
 
     start = np.zeros(2 * n + 2)
     start[:2] = np.log((scored - at_home) / (matches / 2)), np.log(at_home / (scored - at_home))
@@ -87,10 +87,10 @@ def _expected(batches: Iterator[pd.DataFrame], at: np.ndarray) -> Iterator[pd.Da
 def minimum(slope: Slope, at: np.ndarray, curvature: np.ndarray) -> np.ndarray:
     """Where a convex function is least, by limited-memory BFGS from ``at``.
 
-    ``slope`` gives value and gradient; ``curvature`` is a guess at the second
+    ``slope`` gives the gradient; ``curvature`` is a guess at the second
     derivatives, one for each parameter.
     """
-    value, gradient = slope(at)
+    gradient = slope(at)
     steps: list[tuple[np.ndarray, np.ndarray]] = []
     for _ in range(MOST_STEPS):
         if np.abs(gradient).max() < STEEPEST:
@@ -104,18 +104,18 @@ def minimum(slope: Slope, at: np.ndarray, curvature: np.ndarray) -> np.ndarray:
             way = way + moved * (part - (turned @ way) / (moved @ turned))
         length, descent = 1.0, gradient @ way
         while True:
-            new_value, new_gradient = slope(at + length * way)
-            # Near the end, values agree to the last digit and only the gradient still tells.
-            flat = abs(new_value - value) <= 1e-12 * abs(value) and np.abs(new_gradient).max() <= np.abs(gradient).max()
-            if new_value <= value + 1e-4 * length * descent or flat:
+            new_gradient = slope(at + length * way)
+            ahead = new_gradient @ way
+            # A convex function fell if it still falls here; if it rises, but less steeply, its least value is near.
+            if ahead <= -0.9 * descent:
                 break
-            length /= 2
+            length *= min(max(descent / (descent - ahead), 0.1), 0.9) if np.isfinite(ahead) else 0.1
             if length < 1e-10:
                 raise ArithmeticError("the fit of the strengths found no way down")
         moved, turned = length * way, new_gradient - gradient
         if moved @ turned > 0:
             steps = [*steps, (moved, turned)][-REMEMBERED:]
-        at, value, gradient = at + moved, new_value, new_gradient
+        at, gradient = at + moved, new_gradient
     raise ArithmeticError(f"the fit of the strengths did not end after {MOST_STEPS} steps")
 
 
