@@ -1,8 +1,9 @@
-"""Near-duplicate embeddings: k-means cells, blocked cosine products, one representative per group."""
+"""Near-duplicate embeddings: k-means cells, cosine products of packed vectors, one representative per group."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -14,8 +15,8 @@ from matchcast.llm.copies import with_first_copy
 from matchcast.llm.rows import settled
 
 COSINE = 0.95
-#: Vectors per cell aimed at, and per side of a block.
-CELL_SIZE, BLOCK = 2000, 1000
+#: Vectors per cell aimed at, in one packed row at most, and per side of a matrix product.
+CELL_SIZE, PACK, BLOCK = 2000, 8192, 1024
 #: Cells at most, and vectors the centres are fitted on at most; neither limits what is compared.
 MAX_CELLS, SAMPLE, ROUNDS = 2048, 16_384, 8
 
@@ -29,9 +30,10 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFr
     component_id).
 
     Equal vectors are one from here on. Spherical k-means on a sample gives
-    cells; a vector belongs to the cell of its nearest centre, and visits the
-    others in which a vector within the angle could lie, so no link is missed.
-    Within a cell, blocks of bounded size are multiplied in double precision,
+    cells; vectors are packed in the order of their cells, thousands to a row.
+    Every two packed rows meet where they are read, without a shuffle, so disk
+    stays in proportion to the input while the products grow with its square.
+    Blocks too far apart to hold a link are skipped; the others are multiplied,
     and links leave a block as counts and groups, not as pairs.
 
     Vectors that are null, zero, or hold a null or non-finite number link with
@@ -47,10 +49,9 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFr
     ).withColumns({
         "same1": F.when(F.col("vector").isNull(), F.col("vec_id")).otherwise(F.xxhash64("vector")),
         "same2": F.when(F.col("vector").isNull(), 0).otherwise(F.xxhash64(F.lit(1), "vector"))})
-    copies = settled(with_first_copy(keyed, "vec_id").select(
-        "vec_id", "first", "n_copies", F.col("vector").isNotNull().alias("sound"),
-        F.when(F.col("vec_id") == F.col("first"), F.col("vector")).alias("vector")))
-    distinct = copies.where("vector IS NOT NULL").select("vec_id", "n_copies", "vector").dropDuplicates(["vec_id"])
+    distinct = settled(keyed.where("vector IS NOT NULL").groupBy("same1", "same2").agg(
+        F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("n_copies"), F.first("vector").alias("vector")).drop("same1", "same2"))
+    copies = with_first_copy(keyed.select("vec_id", F.col("vector").isNotNull().alias("sound"), "same1", "same2"), "vec_id")
     found = settled(_linked(distinct, cosine))
 
     links = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
@@ -66,33 +67,19 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFr
 
 def _linked(distinct: DataFrame, cosine: float) -> DataFrame:
     """(vec_id, n_links, label) from each block with links: how many, and the smallest id linked there."""
-    n = distinct.count()
-    centres = fit_cells(distinct, min(MAX_CELLS, -(-n // CELL_SIZE)))
+    centres = fit_cells(distinct, min(MAX_CELLS, -(-distinct.count() // CELL_SIZE)))
     kind = distinct.schema["vector"].dataType.simpleString()
-    dealt = distinct.mapInPandas(
-        lambda batches: _dealt(batches, centres, cosine),
-        f"vec_id long, n_copies long, vector {kind}, cell int, visits array<int>")
-    placed = dealt.select("vec_id", "n_copies", "vector", F.lit(True).alias("home"), "cell").union(
-        dealt.select("vec_id", "n_copies", "vector", F.lit(False), F.explode("visits")))
-    # One row per cell: how many blocks its own vectors and its visitors make.
-    blocks = placed.groupBy("cell").agg(
-        F.greatest(F.lit(1), F.ceil(F.count_if("home") / BLOCK)).cast("int").alias("n_home"),
-        F.ceil(F.count_if(~F.col("home")) / BLOCK).cast("int").alias("n_visiting"))
-    spread = lambda n: F.pmod(F.xxhash64("vec_id"), n).cast("int")
-    own = spread(F.col("n_home"))
-    row_of = lambda i, j: F.struct(i.alias("i"), j.alias("j"))
-    as_home = F.transform(F.sequence(F.lit(0), F.col("n_home") + F.col("n_visiting") - 1), lambda k: F.when(
-        k < F.col("n_home"), row_of(F.least(own, k), F.greatest(own, k))).otherwise(row_of(own, k)))
-    visitor = F.col("n_home") + spread(F.greatest(F.lit(1), F.col("n_visiting")))
-    as_visitor = F.transform(F.sequence(F.lit(0), F.col("n_home") - 1), lambda k: row_of(k, visitor))
-    return (
-        placed.join(F.broadcast(blocks), "cell")
-        .select("vec_id", "n_copies", "vector", "cell", "n_home", own.alias("own"), "home",
-                F.inline(F.when(F.col("home"), as_home).otherwise(as_visitor)))
-        .withColumn("left", F.col("home") & (F.col("own") == F.col("i")))
-        .groupBy("cell", "i", "j")
-        .applyInPandas(lambda block: _block_links(block, cosine), "vec_id long, n_links long, label long")
-    )
+    dealt = distinct.mapInPandas(lambda batches: _dealt(batches, centres), f"vec_id long, n_copies long, vector {kind}, cell int")
+    number = np.float32 if kind == "array<float>" else np.float64
+    packs = settled(dealt.repartitionByRange("cell", "vec_id").sortWithinPartitions("cell", "vec_id").mapInPandas(
+        lambda batches: _packed(batches, number), "size int, ids binary, copies binary, vectors binary",
+    ).withColumn("pack", F.monotonically_increasing_id()))
+    names = ["pack", "ids", "copies", "vectors"]
+    left, right = (packs.select("size", *[F.col(n).alias(f"{side}_{n}") for n in names]) for side in ("left", "right"))
+    right = right.withColumnRenamed("size", "right_size").hint("shuffle_replicate_nl")
+    # Not an equality, by which Spark would gather all packs of one size in one task.
+    met = left.join(right, F.expr("left_pack <= right_pack AND size <= right_size AND size >= right_size"))
+    return met.mapInPandas(lambda batches: _links(batches, number, cosine), "vec_id long, n_links long, label long")
 
 
 def fit_cells(vectors: DataFrame, cells: int) -> np.ndarray:
@@ -118,56 +105,89 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _dealt(batches: Iterator[pd.DataFrame], centres: np.ndarray, cosine: float) -> Iterator[pd.DataFrame]:
-    """Each vector's cell and the cells it visits.
-
-    If x lies in cell c and y in cell d, x is no nearer to d's centre than to
-    c's, so y leads towards its own by at most |x - y| times the distance of
-    the centres. Only cells of smaller number are visited, so each pair of
-    cells meets once. Vectors of another length than the centres have a cell
-    per length.
-    """
-    chord = np.sqrt(2 - 2 * cosine) + 1e-9
-    apart = np.linalg.norm(centres[:, None] - centres[None], axis=2) if len(centres) <= 512 else None
+def _dealt(batches: Iterator[pd.DataFrame], centres: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Each vector's cell, that of its nearest centre; vectors of another length than the centres have a cell per length."""
     for batch in batches:
         sizes = batch["vector"].map(len).to_numpy()
-        cell, visits = len(centres) + sizes, [np.zeros(0, np.int32)] * len(batch)
+        cell = len(centres) + sizes
         for i in np.array_split(np.flatnonzero(sizes == centres.shape[1]), max(1, len(batch) // 1000)):
             if len(i):
-                near = _unit(np.array([np.asarray(v, float) for v in batch["vector"].iloc[i]])) @ centres.T
-                own = near.argmax(1)
-                distance = apart[own] if apart is not None else np.sqrt(np.maximum(0, 2 - 2 * centres[own] @ centres.T))
-                possible = near.max(1)[:, None] - near <= chord * distance + 1e-9
-                possible &= np.arange(len(centres)) < own[:, None]
-                cell[i] = own
-                for row, k in enumerate(i):
-                    visits[k] = np.flatnonzero(possible[row]).astype(np.int32)
-        yield batch.assign(cell=cell.astype(np.int32), visits=visits)
-
-
-def _block_links(block: pd.DataFrame, cosine: float) -> pd.DataFrame:
-    """Links between the block's vectors of chunk i and those of chunk j, or all within one chunk."""
-    within = block["i"].iloc[0] == block["j"].iloc[0]
-    block = block.sort_values("vec_id")
-    unit = _unit(np.array([np.asarray(v, float) for v in block["vector"]]))
-    ids, copies, left = (block[c].to_numpy() for c in ("vec_id", "n_copies", "left"))
-    a = np.arange(len(ids)) if within else np.flatnonzero(left)
-    b = np.arange(len(ids)) if within else np.flatnonzero(~left)
-    links = unit[a] @ unit[b].T >= cosine
+                cell[i] = (_unit(np.array([np.asarray(v, float) for v in batch["vector"].iloc[i]])) @ centres.T).argmax(1)
+        yield batch.assign(cell=cell.astype(np.int32))
+
+
+def _packed(batches: Iterator[pd.DataFrame], number: type) -> Iterator[pd.DataFrame]:
+    """Vectors of one length in rows of PACK at most, as bytes."""
+    for batch in batches:
+        for size, rows in batch.groupby(batch["vector"].map(len)):
+            for start in range(0, len(rows), PACK):
+                part = rows.iloc[start : start + PACK]
+                yield pd.DataFrame({
+                    "size": [size], "ids": [part["vec_id"].to_numpy(np.int64).tobytes()],
+                    "copies": [part["n_copies"].to_numpy(np.int64).tobytes()], "vectors": [np.stack(part["vector"]).astype(number).tobytes()]})
+
+
+def _links(batches: Iterator[pd.DataFrame], number: type, cosine: float) -> Iterator[pd.DataFrame]:
+    """Links between the vectors of two packs, or all within one, block by block."""
+    for batch in batches:
+        for row in batch.itertuples():
+            within = row.left_pack == row.right_pack
+            left = _blocks(row.left_ids, row.left_copies, row.left_vectors, row.size, number)
+            right = left if within else _blocks(row.right_ids, row.right_copies, row.right_vectors, row.size, number)
+            for i, a in enumerate(left):
+                for j, b in enumerate(right[i:] if within else right):
+                    found = _block_links(a, b, within and j == 0, cosine)
+                    if found is not None:
+                        yield found
+
+
+class _Block(NamedTuple):
+    """Unit vectors with their ids and numbers of copies; all lie within ``radius`` of ``centre``."""
+
+    ids: np.ndarray
+    copies: np.ndarray
+    unit: np.ndarray
+    rough: np.ndarray
+    centre: np.ndarray
+    radius: float
+
+
+def _blocks(ids: bytes, copies: bytes, vectors: bytes, size: int, number: type) -> list[_Block]:
+    all_ids, all_copies = np.frombuffer(ids, np.int64), np.frombuffer(copies, np.int64)
+    unit = _unit(np.frombuffer(vectors, number).reshape(-1, size).astype(float))
+    out = []
+    for start in range(0, len(unit), BLOCK):
+        part = slice(start, start + BLOCK)
+        centre = unit[part].mean(axis=0)
+        out.append(_Block(all_ids[part], all_copies[part], unit[part], unit[part].astype(np.float32), centre,
+                          np.linalg.norm(unit[part] - centre, axis=1).max()))
+    return out
+
+
+def _block_links(a: _Block, b: _Block, within: bool, cosine: float) -> pd.DataFrame | None:
+    """Links between two blocks, or within one. Single precision finds the rows that can have any, double decides."""
+    if np.linalg.norm(a.centre - b.centre) > a.radius + b.radius + np.sqrt(max(0.0, 2 - 2 * cosine)) + 1e-9:
+        return None
+    rough = a.rough @ b.rough.T
+    if within:
+        np.fill_diagonal(rough, -2)
+    least = cosine - 1e-6 * (a.unit.shape[1] + 2)  # more than single precision can be wrong by
+    if rough.max() < least:
+        return None
+    possible = rough >= least
+    rows, columns = np.flatnonzero(possible.any(axis=1)), np.flatnonzero(possible.any(axis=0))
+    links = a.unit[rows] @ b.unit[columns].T >= cosine
     if within:
-        np.fill_diagonal(links, False)
-    counts = np.zeros(len(ids), np.int64)
-    counts[a] += links @ copies[b]
-    if not within:
-        counts[b] += copies[a] @ links
+        links &= rows[:, None] != columns
+    counts = np.concatenate([links @ b.copies[columns], np.zeros(len(columns), np.int64) if within else a.copies[rows] @ links])
+    ids = np.concatenate([a.ids[rows], b.ids[columns]])
     one, two = np.nonzero(links)
-    one, two, label = a[one], b[two], np.arange(len(ids))
-    while True:  # the smallest number spreads through each linked group
+    two, label = two + len(rows), ids.copy()
+    while True:  # the smallest id spreads through each linked group
         before = label.copy()
         np.minimum.at(label, one, label[two])
         np.minimum.at(label, two, label[one])
-        label = label[label]
         if (before == label).all():
             break
-    linked = counts > 0
-    return pd.DataFrame({"vec_id": ids[linked], "n_links": counts[linked], "label": ids[label[linked]]})
+    linked = np.concatenate([links.any(axis=1), links.any(axis=0)])
+    return pd.DataFrame({"vec_id": ids[linked], "n_links": counts[linked], "label": label[linked]})

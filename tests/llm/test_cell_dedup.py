@@ -1,6 +1,7 @@
 import numpy as np
 
 from matchcast.llm import cell_dedup, jobs
+from matchcast.llm.rows import settled
 from matchcast.sources.tables import read_table
 
 
@@ -53,3 +54,16 @@ def test_odd_vectors_link_with_nothing(spark):
     got = _found(cell_dedup.near_duplicate_vectors(frame))
     assert got == {i: (4, 7, i == 7) if i in (7, 8, 9, 11, 12) else (0, i, True) for i in range(1, 13)}
     assert cell_dedup.near_duplicate_vectors(frame.limit(0)).isEmpty()
+
+
+def test_vectors_are_not_copied_for_their_comparisons(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    monkeypatch.setattr(cell_dedup, "CELL_SIZE", 20)
+    monkeypatch.setattr(cell_dedup, "PACK", 50)
+    written = []
+    monkeypatch.setattr(cell_dedup, "settled", lambda frame: written.append(settled(frame)) or written[-1])
+    # Spread evenly, so that no bound keeps cells apart.
+    frame = spark.createDataFrame([(i, random.normal(size=64).tolist()) for i in range(1000)], "vec_id long, embedding array<double>")
+    assert cell_dedup.near_duplicate_vectors(frame).count() == 1000
+    packs = next(f for f in written if "vectors" in f.columns)
+    assert packs.selectExpr("sum(length(vectors))").first()[0] == 1000 * 64 * 8
