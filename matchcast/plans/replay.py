@@ -33,22 +33,19 @@ def last_meetings(meetings: DataFrame, wanted: DataFrame) -> DataFrame:
 def running_profiles(complete: DataFrame, at: DataFrame) -> DataFrame:
     """The profile of a pair's matches up to and on each date in ``at`` (HomeTeam, AwayTeam, last_meeting).
 
-    Matches are first added up per pair, date and value, so a pair has as many
-    rows as days and values, however many matches. A value's running count
-    only grows, so the most frequent value so far is the one whose running
-    count was the highest so far.
+    A pair's matches are put in the order of their dates once, each in one
+    row, and all columns are summarised as the window grows, so the work
+    follows the number of matches, however many dates are asked for.
     """
-    pairs = at.select(*S.PAIR).distinct()
-    daily = complete.join(pairs, S.PAIR, "left_semi").select(*S.PAIR, S.c(S.DATE).alias("last_meeting"), F.inline(FG.of_match()))
-    daily = FG.merged(daily, MEETING)
-    column = [*S.PAIR, "column_name"]
-    until = lambda *keys: Window.partitionBy(*keys).orderBy("last_meeting").rangeBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    counted = daily.withColumn("so_far", F.sum("n").over(until(*column, "value")))
-    running = counted.select(
-        *MEETING, "column_name", F.min(F.struct(FG.rank(F.col("so_far")).alias("rank"), "value")).over(until(*column))["value"].alias("value"),
-        F.sum("n").over(until(*column)).alias("n"), F.sum("total").over(until(*column)).alias("total")).distinct()
-    return FG.profiles(running.join(at, MEETING, "left_semi"), MEETING, count="history_rows")
+    known = complete.join(at.select(*S.PAIR).distinct(), S.PAIR, "left_semi").withColumn("last_meeting", S.c(S.DATE))
+    by_date = Window.partitionBy(*S.PAIR).orderBy("last_meeting")
+    until = by_date.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = lambda n: F.avg(S.c(n)) if n in S.DOUBLE_COLUMNS else F.mode(S.c(n), True)
+    running = known.select(
+        *MEETING, F.count(F.lit(1)).over(until).alias("history_rows"), *[so_far(n).over(until).alias(n) for n in FG.SUMMARISED],
+        F.lead("last_meeting").over(by_date).alias("next"))
+    # One row per date: its last.
+    return running.where("next IS DISTINCT FROM last_meeting").drop("next").join(at, MEETING, "left_semi")
 
 
 def replay_requests(model: PipelineModel, complete: DataFrame, requests: DataFrame) -> DataFrame:

@@ -53,3 +53,10 @@ def test_only_earlier_matches_count(spark):
     whole = {r.request_id: r for r in forecasting.forecast_requests(model, complete, requests).collect()}
     late = [r.request_id for r in requests.where(F.to_date("requested_at") > F.lit(latest)).collect()]
     assert late and all(_values(whole[i])[3:] == (found[i].history_rows, *_values(found[i])[-3:]) for i in late)
+
+
+def test_running_profiles_shuffle_matches_not_their_values(spark):
+    complete = complete_history(spark, sf_dir("sf0.001"))
+    dates = complete.select(*S.PAIR, S.c(S.DATE).alias("last_meeting")).distinct()
+    plan = replay.running_profiles(complete, dates)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and "Window" in plan
