@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from matchcast import schema as S
+from matchcast import session
 from matchcast.sources import tables
 
 
@@ -50,6 +51,40 @@ def name_parts(name: Column) -> Column:
     return F.when(F.length(padded) >= PART, F.array_distinct(runs)).otherwise(F.array().cast("array<string>"))
 
 
+def most_alike(names: DataFrame, clubs: DataFrame) -> DataFrame:
+    """(name, known, club, similarity, rank): the clubs (known, club) spelled most like each name that share a part with it.
+
+    Parts are looked up from the rarest on. The clubs found by three of them
+    show how alike a suggestion must be at least. Any club as alike shares so
+    many parts with the name that one of them is among the name's rarer ones,
+    so the commonest parts, which most clubs have, needn't be looked up.
+    """
+    known = clubs.withColumn("known_parts", name_parts(F.col("known")))
+    having = known.withColumn("part", F.explode("known_parts"))
+    common = having.groupBy("part").agg(F.count(F.lit(1)).alias("clubs"))
+    session.checkpoint_root(names.sparkSession)
+    sought = names.select("name", F.explode(name_parts(F.col("name"))).alias("part")).join(common, "part", "left").groupBy("name").agg(
+        F.sort_array(F.collect_list(F.struct(F.coalesce("clubs", F.lit(0)).alias("clubs"), "part"))).alias("parts")).select(
+        "name", F.col("parts.part").alias("parts"), F.size(F.filter("parts", lambda p: p["clubs"] == 0)).alias("strange")).checkpoint()
+    best = Window.partitionBy("name").orderBy(F.desc("similarity"), "known")
+
+    def found(rows: DataFrame, least: Column) -> DataFrame:
+        """The best clubs with one of the parts in ``looked_up`` and a similarity of ``least`` or more."""
+        both = F.size(F.array_intersect("parts", "known_parts"))
+        # A club that has several of the parts counts at the first.
+        pairs = rows.withColumn("part", F.explode("looked_up")).join(having, "part").where(
+            F.get(F.array_intersect("looked_up", "known_parts"), F.lit(0)) == F.col("part"))
+        alike = pairs.withColumn("similarity", both / (F.size("parts") + F.size("known_parts") - both)).where(F.col("similarity") >= least)
+        return alike.select("name", "known", "club", "similarity").withColumn("rank", F.row_number().over(best)).where(
+            F.col("rank") <= SUGGESTIONS)
+
+    first = found(sought.withColumn("looked_up", F.slice("parts", F.lit(1), F.col("strange") + SUGGESTIONS)), F.lit(0.0))
+    least = first.where(F.col("rank") == SUGGESTIONS).select("name", F.col("similarity").alias("least"))
+    shared = F.greatest(F.lit(1), F.ceil(F.col("least") * F.size("parts") - 1e-9)).cast("int")
+    return found(sought.join(least, "name", "left").withColumn("least", F.coalesce("least", F.lit(0.0))).withColumn(
+        "looked_up", F.slice("parts", F.lit(1), F.size("parts") - shared + 1)), F.col("least"))
+
+
 def suggest_club_names(spark: SparkSession, folder: str) -> DataFrame:
     """For every requested club without a match, the three known clubs spelled most like it.
 
@@ -58,20 +93,15 @@ def suggest_club_names(spark: SparkSession, folder: str) -> DataFrame:
     go to the smaller name. Only names that share a part are compared. A name
     that shares none with any club has one row without a suggestion.
     """
+    session.checkpoint_root(spark)
     clubs = unify_club_names(spark, folder).where("matches > 0").select("club").distinct().select(
-        same_club("club").alias("known"), "club")
+        same_club("club").alias("known"), "club").checkpoint()
     sides = F.explode(F.array(S.HOME, S.AWAY)).alias("spelled")
     asked = tables.fixture_requests(spark, folder).select("request_id", sides).where("spelled IS NOT NULL").distinct()
     names = asked.select("spelled").distinct().withColumn("name", same_club("spelled"))
     unknown = names.join(clubs, F.col("name") == F.col("known"), "left_anti")
     requests = asked.join(unknown, "spelled").groupBy("name").agg(F.count_distinct("request_id").alias("requests"))
 
-    parts = lambda frame, name: frame.withColumn("parts", name_parts(F.col(name))).withColumn(f"n_{name}", F.size("parts")).withColumn(
-        "part", F.explode("parts")).drop("parts")
-    shared = parts(unknown.select("name").distinct(), "name").join(parts(clubs, "known"), "part").groupBy(
-        "name", "known", "club", "n_name", "n_known").agg(F.count(F.lit(1)).alias("both"))
-    alike = shared.withColumn("similarity", F.col("both") / (F.col("n_name") + F.col("n_known") - F.col("both")))
-    best = Window.partitionBy("name").orderBy(F.desc("similarity"), "known")
-    ranked = alike.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= SUGGESTIONS)
+    ranked = most_alike(unknown.select("name").distinct(), clubs)
     return requests.join(ranked, "name", "left").select(
         "name", F.coalesce("rank", F.lit(1)).alias("rank"), "club", "similarity", "requests")

@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,3 +93,20 @@ def test_returns_cover_the_latest_season_once_per_match(spark):
     found = seasons.value_bet_returns(spark, d).collect()
     assert {r.Div: r.matches for r in found} == {div: n for div, n in want.items() if n}
     assert all(0 <= r.won <= r.bets <= 3 * r.matches for r in found)
+
+
+def test_most_alike_clubs_are_those_of_comparing_all(spark):
+    # Made up so that most names share their commonest parts.
+    random = Random(6)
+    made = lambda: "".join(random.choice(["bor", "vel", "min", "ost", "ar"]) for _ in range(3)) + random.choice([" united", " city", " fc"])
+    clubs, names = sorted({made() for _ in range(250)}), sorted({made() + "x" for _ in range(40)} | {"qq", "q united"})
+    parts = lambda name: {f" {name} "[i : i + 3] for i in range(len(name))}
+    alike = lambda a, b: len(parts(a) & parts(b)) / len(parts(a) | parts(b))
+    want = {(name, club, rank) for name in names for rank, (_, club) in enumerate(
+        sorted((-alike(name, c), c) for c in clubs if alike(name, c))[:3], 1)}
+    found = club_names.most_alike(
+        spark.createDataFrame([(n,) for n in names], "name string"), spark.createDataFrame([(c, c) for c in clubs], "known string, club string"))
+    assert {(r["name"], r.club, r["rank"]) for r in found.collect()} == want
+    # No aggregation gathers the names with every club that shares any part.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [name" not in plan
