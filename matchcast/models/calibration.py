@@ -20,14 +20,19 @@ def fit(forecasts: DataFrame) -> Calibration:
     """One non-decreasing function per outcome, from forecasts (p_H, p_D, p_A) and results (FTR).
 
     It has the least squared error against what happened. Forecasts are
-    first reduced to one row per rounded probability.
+    made once for all outcomes and reduced to one row per outcome and rounded
+    probability.
     """
-    found = {}
-    for outcome in S.OUTCOMES:
-        seen = forecasts.groupBy(F.round("p_" + outcome, DECIMALS).alias(INPUT)).agg(
-            F.avg((S.c(S.LABEL) == outcome).cast("double")).alias("happened"), F.count(F.lit(1)).cast("double").alias("n"))
-        found[outcome] = IsotonicRegression(featuresCol=INPUT, labelCol="happened", weightCol="n").fit(seen.where(f"{INPUT} IS NOT NULL"))
-    return found
+    cells = F.inline(F.array(*[F.struct(
+        F.lit(o).alias("outcome"), F.round("p_" + o, DECIMALS).alias(INPUT), (S.c(S.LABEL) == o).cast("double").alias("hit"))
+        for o in S.OUTCOMES]))
+    seen = forecasts.select(cells).where(f"{INPUT} IS NOT NULL").groupBy("outcome", INPUT).agg(
+        F.avg("hit").alias("happened"), F.count(F.lit(1)).cast("double").alias("n")).persist()
+    try:
+        return {outcome: IsotonicRegression(featuresCol=INPUT, labelCol="happened", weightCol="n").fit(
+            seen.where(F.col("outcome") == outcome)) for outcome in S.OUTCOMES}
+    finally:
+        seen.unpersist()
 
 
 def calibrated(forecasts: DataFrame, by: Calibration) -> DataFrame:

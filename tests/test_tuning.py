@@ -34,6 +34,19 @@ def test_calibration_is_the_best_rising_function(spark, scratch):
     assert found[2]["c_H"] is None
 
 
+def test_calibration_makes_each_forecast_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def forecasts(batches):
+        for batch in batches:
+            made.add(len(batch))
+            yield batch
+
+    rows = spark.createDataFrame([(0.5, 0.2, 0.3, "H"), (0.4, 0.3, 0.3, "A"), (0.2, 0.3, 0.5, "A")], "p_H double, p_D double, p_A double, FTR string")
+    assert set(calibration.fit(rows.mapInPandas(forecasts, rows.schema))) == {"H", "D", "A"}
+    assert made.value == 3
+
+
 def test_later_matches_change_no_forecast_of_a_season(spark):
     rows = seasons.seasonal_rows(spark, sf_dir("sf0.001"))
     latest = rows.agg(F.max("season")).first()[0]
