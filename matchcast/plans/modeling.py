@@ -84,21 +84,16 @@ def _model_columns(rows: DataFrame) -> DataFrame:
 def fit_result_model(spark: SparkSession, folder: str, spec: FE.FeatureSpec = FE.FULL,
                      reg: M.Regularization = M.DEFAULT) -> tuple[PipelineModel, DataFrame]:
     """Fit the classifier on one folder; returns the model and the columns of
-    the split rows that it reads, persisted for the fit and the evaluation
-    that follows (the caller releases them)."""
-    rows = _model_columns(split_rows(spark, folder)).persist()
+    the split rows that it reads. The rows are read again in each pass of the
+    fit: that takes no longer than keeping them, and no memory."""
+    rows = _model_columns(split_rows(spark, folder))
     return M.fit(rows, F.col(SPLIT) == TRAIN, spec, reg), rows
 
 
 def evaluate_now(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Evaluate while ``rows`` are cached, then release them. The result is a
-    single aggregate row."""
-    try:
-        result = evaluation(model, rows).first()
-    finally:
-        rows.unpersist()
+    """Evaluate once; the result is a single aggregate row."""
     return rows.sparkSession.createDataFrame(
-        [tuple(result)], "train_rows bigint, test_rows bigint, correct bigint, accuracy double")
+        [tuple(evaluation(model, rows).first())], "train_rows bigint, test_rows bigint, correct bigint, accuracy double")
 
 
 def evaluation(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -290,11 +285,8 @@ def train_on_table(table: DataFrame, models_root: str, model_name: str = M.DEFAU
     the classifier, which keeps its classes to home win, draw and away win.
     """
     identity = None if S.DATE in table.columns else row_identity(table)
-    rows = _model_columns(table.withColumn(SPLIT, split_label(identity))).persist()
-    try:
-        model = M.fit(rows, (F.col(SPLIT) == TRAIN) & S.c(S.LABEL).isin(*S.OUTCOMES), spec, reg)
-    finally:
-        rows.unpersist()
+    rows = _model_columns(table.withColumn(SPLIT, split_label(identity)))
+    model = M.fit(rows, (F.col(SPLIT) == TRAIN) & S.c(S.LABEL).isin(*S.OUTCOMES), spec, reg)
     M.save(model, models_root, model_name)
     return model
 
@@ -305,18 +297,12 @@ def feature_leakage_gap(spark: SparkSession, folder: str) -> DataFrame:
     match's own goals and statistics leak into the default features."""
     full = result_model(spark, folder)
     pre, rows = fit_result_model(spark, folder, FE.PRE_MATCH, M.DEFAULT)
-    try:
-        tests = test_rows(rows)
-        a = M.score(full, tests, ["Div", S.LABEL]).groupBy("Div").agg(
-            F.count(F.lit(1)).alias("test_rows"),
-            F.avg((F.col("predicted") == F.col(S.LABEL)).cast("double")).alias("full_accuracy"))
-        b = M.score(pre, tests, ["Div", S.LABEL]).groupBy("Div").agg(
-            F.avg((F.col("predicted") == F.col(S.LABEL)).cast("double")).alias("pre_match_accuracy"))
-        out = a.join(b, on="Div", how="inner").select(
-            "Div", "test_rows", "full_accuracy", "pre_match_accuracy",
-            (F.col("full_accuracy") - F.col("pre_match_accuracy")).alias("gap"))
-        result = out.collect()
-    finally:
-        rows.unpersist()
-    return spark.createDataFrame(
-        result, "Div string, test_rows bigint, full_accuracy double, pre_match_accuracy double, gap double")
+    tests = test_rows(rows)
+    a = M.score(full, tests, ["Div", S.LABEL]).groupBy("Div").agg(
+        F.count(F.lit(1)).alias("test_rows"),
+        F.avg((F.col("predicted") == F.col(S.LABEL)).cast("double")).alias("full_accuracy"))
+    b = M.score(pre, tests, ["Div", S.LABEL]).groupBy("Div").agg(
+        F.avg((F.col("predicted") == F.col(S.LABEL)).cast("double")).alias("pre_match_accuracy"))
+    return a.join(b, on="Div", how="inner").select(
+        "Div", "test_rows", "full_accuracy", "pre_match_accuracy",
+        (F.col("full_accuracy") - F.col("pre_match_accuracy")).alias("gap"))

@@ -1,5 +1,7 @@
 """The classifier's fit: at the minimum, in few passes, whatever the partitions."""
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +10,9 @@ from compare import sf_dir
 from matchcast import schema as S
 from matchcast.models import classifier as M
 from matchcast.models import elastic_net, features
-from matchcast.plans import seasons, tuning
+from matchcast.plans import forecasting, seasons, tuning
+
+JOBS = [forecasting.forecast_requested_pairs]
 
 
 def _slopes(x, y, coefficients, intercepts):
@@ -68,3 +72,16 @@ def test_penalties_are_fitted_together_as_alone(spark):
     both = M.fit_each(rows, F.lit(True), features.PRE_MATCH, settings)
     alone = M.fit(rows.select(*[S.c(n) for n in rows.columns]), F.lit(True), features.PRE_MATCH, settings[1])
     assert M.logistic_stage(both[1]).coefficientMatrix.toArray() == pytest.approx(M.logistic_stage(alone).coefficientMatrix.toArray(), abs=1e-6)
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_training_keeps_no_rows(spark, monkeypatch, scratch, job):
+    """Rows kept for a fit come back in pieces as large as the tasks that first read them."""
+
+    def persist(*_):
+        raise AssertionError("rows were kept")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", persist)
+    # A link of its own, so that no model that was saved before is used.
+    os.symlink(sf_dir("sf0.001"), f"{scratch}/data")
+    assert job(spark, f"{scratch}/data").collect()
