@@ -51,8 +51,7 @@ def request_model_names(spark: SparkSession, folder: str, models_root: str | Non
 def save_versions(spark: SparkSession, folder: str, models_root: str) -> None:
     """Train and save the current result model and the earlier, weakly regularized one."""
     M.save(result_model(spark, folder), models_root)
-    earlier, rows = fit_result_model(spark, folder, FE.FULL, M.WEAK)
-    rows.unpersist()
+    earlier, _ = fit_result_model(spark, folder, FE.FULL, M.WEAK)
     M.save(earlier, models_root, EARLIER_MODEL_NAME)
 
 

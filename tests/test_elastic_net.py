@@ -10,9 +10,9 @@ from compare import sf_dir
 from matchcast import schema as S
 from matchcast.models import classifier as M
 from matchcast.models import elastic_net, features
-from matchcast.plans import forecasting, seasons, tuning
+from matchcast.plans import forecasting, seasons, tuning, versions
 
-JOBS = [forecasting.forecast_requested_pairs]
+JOBS = [forecasting.forecast_requested_pairs, versions.request_model_names]
 
 
 def _slopes(x, y, coefficients, intercepts):
