@@ -12,7 +12,7 @@ from matchcast.models import classifier as M
 from matchcast.models import elastic_net, features
 from matchcast.plans import forecasting, seasons, tuning, versions
 
-JOBS = [forecasting.forecast_requested_pairs, versions.request_model_names, seasons.value_bet_returns]
+JOBS = [forecasting.forecast_requested_pairs, versions.request_model_names, seasons.value_bet_returns, seasons.backtest_latest_season]
 
 
 def _slopes(x, y, coefficients, intercepts):
