@@ -15,12 +15,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchcast import session
+from matchcast.llm.components import components
+
 #: The fit ends when no parameter's slope is steeper than this, in goals, and fails after so many steps.
 STEEPEST, MOST_STEPS = 1e-5, 500
 #: Earlier steps from which the curvature is estimated.
 REMEMBERED = 100
 
 Slope = Callable[[np.ndarray], np.ndarray]
+Within = Callable[[np.ndarray], np.ndarray]
 
 
 def fit_strengths(meetings: DataFrame) -> DataFrame:
@@ -31,6 +35,8 @@ def fit_strengths(meetings: DataFrame) -> DataFrame:
     the sum of all squared attacks and defences, so that clubs with few
     matches stay near the average. The parameters, two per club, are held by
     the driver; each step adds up the expected goals per club in one Spark job.
+    The number of steps doesn't grow with the number of leagues that never
+    meet (see :func:`levelled`).
     Without any goal there is nothing to fit, which is an error.
     """
     spark = meetings.sparkSession
@@ -60,7 +66,12 @@ def fit_strengths(meetings: DataFrame) -> DataFrame:
     start = np.zeros(2 * n + 2)
     start[:2] = np.log((scored - at_home) / (matches / 2)), np.log(at_home / (scored - at_home))
     try:
-        found = minimum(slope, start, np.abs(seen) + penalty)
+        session.checkpoint_root(spark)
+        linked = components(numbered.select(
+            F.col("host_number").cast("long").alias("a"), F.col("guest_number").cast("long").alias("b"))).toPandas()
+        group = np.arange(n)
+        group[linked["node"].to_numpy(int)] = linked["component"].to_numpy(int)
+        found = minimum(slope, start, np.abs(seen) + penalty, levelled(group))
     finally:
         numbered.unpersist()
     rows = zip(clubs["club"], found[2 : n + 2].tolist(), found[n + 2 :].tolist(), strict=True)
@@ -84,11 +95,31 @@ def _expected(batches: Iterator[pd.DataFrame], at: np.ndarray) -> Iterator[pd.Da
         yield both.groupby("number", as_index=False).sum()
 
 
-def minimum(slope: Slope, at: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+def levelled(group: np.ndarray) -> Within:
+    """Takes from a step what raises all attacks and defences of a group of clubs alike.
+
+    Clubs of different groups never meet, directly or through others. Raising
+    a whole group changes no expected goals, only the penalty, which is least
+    where a group's attacks and defences sum to zero. Steps that keep to this
+    spare the fit a search along one nearly flat direction per group.
+    """
+    n = len(group)
+    size = 2 * np.maximum(np.bincount(group, minlength=n), 1)
+
+    def within(way: np.ndarray) -> np.ndarray:
+        attack, defence = way[2 : n + 2], way[n + 2 :]
+        mean = (np.bincount(group, attack, n) + np.bincount(group, defence, n)) / size
+        return np.concatenate([way[:2], attack - mean[group], defence - mean[group]])
+
+    return within
+
+
+def minimum(slope: Slope, at: np.ndarray, curvature: np.ndarray, within: Within) -> np.ndarray:
     """Where a convex function is least, by limited-memory BFGS from ``at``.
 
     ``slope`` gives the gradient; ``curvature`` is a guess at the second
-    derivatives, one for each parameter.
+    derivatives, one for each parameter; ``within`` projects steps onto the
+    directions in which the minimum lies.
     """
     gradient = slope(at)
     steps: list[tuple[np.ndarray, np.ndarray]] = []
@@ -99,7 +130,7 @@ def minimum(slope: Slope, at: np.ndarray, curvature: np.ndarray) -> np.ndarray:
         for moved, turned in reversed(steps):
             parts.append((moved @ way) / (moved @ turned))
             way = way - parts[-1] * turned
-        way = way / curvature
+        way = within(within(way) / curvature)
         for (moved, turned), part in zip(steps, reversed(parts), strict=True):
             way = way + moved * (part - (turned @ way) / (moved @ turned))
         length, descent = 1.0, gradient @ way

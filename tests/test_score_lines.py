@@ -45,6 +45,22 @@ def test_strengths_equal_a_dense_local_fit(spark):
         assert (r.attack, r.defence, r.base, r.home_gain) == pytest.approx((*clubs[r.club], base, home_gain), abs=1e-5)
 
 
+def test_steps_do_not_grow_with_leagues_that_never_meet(spark, monkeypatch):
+    # Made-up leagues of different sizes, whose clubs only meet each other.
+    draw = np.random.default_rng(3)
+    played = [(f"{league} {i}", f"{league} {j}", 9, int(draw.poisson(14)), int(draw.poisson(10)))
+              for league in range(24) for i in range(3 + league % 8) for j in range(3 + league % 8) if i != j]
+    meetings = spark.createDataFrame(played, "host string, guest string, matches long, host_goals long, guest_goals long")
+    steps = []
+    minimum = goals.minimum
+    monkeypatch.setattr(goals, "minimum", lambda slope, *rest: minimum(lambda at: steps.append(1) or slope(at), *rest))
+    found = goals.fit_strengths(meetings).collect()
+    clubs, base, home_gain = _local_fit(meetings.collect())
+    for r in found:
+        assert (r.attack, r.defence, r.base, r.home_gain) == pytest.approx((*clubs[r.club], base, home_gain), abs=1e-5)
+    assert len(steps) < 35
+
+
 def test_chances_add_up_over_all_scores(spark):
     means = [(1.4, 1.1), (0.02, 0.01), (3.7, 0.4), (60.5, 41.2)]
     frame = spark.createDataFrame(means, "home double, away double")
