@@ -8,8 +8,6 @@ be taken away again.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,14 +17,21 @@ from matchcast import schema as S
 SUMMARISED = [*S.INT_COLUMNS, *S.DOUBLE_COLUMNS, "Div", "HTR"]
 
 
-def of_match(value: Callable[[str], Column] = S.c, doubles: list[str] = S.DOUBLE_COLUMNS, sign: int = 1) -> Column:
-    """A match's figures as an array; with ``sign`` -1 they take the match away."""
-    return F.array(*[
-        F.struct(F.lit(n).alias("column_name"),
-                 F.lit(None).cast("string").alias("value") if n in doubles else value(n).cast("string").alias("value"),
-                 F.lit(sign).cast("long").alias("n"),
-                 (value(n) * sign if n in doubles else F.lit(0.0)).cast("double").alias("total"))
-        for n in SUMMARISED])
+def of_matches(matches: DataFrame, keys: list[str], doubles: list[str] = S.DOUBLE_COLUMNS, sign: str = "sign") -> DataFrame:
+    """The figures of each group of matches; those whose column ``sign`` is -1 are taken away.
+
+    Odds are summed before they become rows of their own. Matches, not their
+    values, are brought together by group, so groups must be of moderate size.
+    """
+    cell = lambda n, value, count, total: F.struct(
+        F.lit(n).alias("column_name"), value.cast("string").alias("value"), count.cast("long").alias("n"), total.cast("double").alias("total"))
+    nothing = F.lit(None)
+    sums = matches.groupBy(*keys).agg(F.sum(sign).alias("n"), *[F.sum(S.c(n) * F.col(sign)).alias(n) for n in doubles])
+    odds = sums.select(*keys, F.inline(F.array(*[cell(n, nothing, F.col("n"), S.c(n)) for n in doubles])))
+    values = matches.repartition(*keys).select(*keys, F.inline(F.array(*[
+        cell(n, S.c(n), F.col(sign), F.lit(0.0)) for n in SUMMARISED if n not in doubles])))
+    counts = values.groupBy(*keys, "column_name", "value").agg(F.sum("n").alias("n")).withColumn("total", F.lit(0.0))
+    return odds.unionByName(counts).where("n != 0 OR total != 0")
 
 
 def merged(figures: DataFrame, keys: list[str]) -> DataFrame:

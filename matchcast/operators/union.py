@@ -56,7 +56,7 @@ def stack_season_lines(lines: DataFrame, preferred: list[str] | None = None,
     cols = order_columns(shared, preferred or [])
     positions = heads.select("file_path", F.array(*[
         F.array_position(F.col("names"), F.lit(n)).cast("int") for n in cols]).alias("pos"))
-    data = SF.data_lines(lines, width, suffix).join(positions, on="file_path", how="inner")
+    data = SF.data_lines(lines, positions, width, suffix)
     values = [F.element_at(F.col("fields"), F.col("pos")[i]).alias(n) for i, n in enumerate(cols)]
     return data.select("file_path", "line_no", *values)
 
@@ -64,14 +64,14 @@ def stack_season_lines(lines: DataFrame, preferred: list[str] | None = None,
 def stack_on_columns(lines: DataFrame, columns: list[str], suffix: str = SF.SEASON_SUFFIX) -> DataFrame:
     """Every data line of the listed season files on the given columns, as text.
 
-    Columns: file_path, line_no, then ``columns``, null where a line's file
-    has none of that name. Unlike :func:`stack_season_lines`, what a file
+    Columns: file_path, modified_at, line_no, then ``columns``, null where a
+    line's file has none of that name. Unlike :func:`stack_season_lines`, what a file
     gives doesn't depend on the files beside it, so files can come in turns.
     """
     heads = SF.checkpointed_headers(lines, suffix)
     width = heads.agg(F.max("width")).first()[0] or 1
     positions = heads.select("file_path", F.array(*[
         F.array_position(F.col("names"), F.lit(n)).cast("int") for n in columns]).alias("pos"))
-    data = SF.data_lines(lines, width, suffix).join(positions, on="file_path", how="inner")
+    data = SF.data_lines(lines, positions, width, suffix)
     values = [F.get(F.col("fields"), F.col("pos")[i] - 1).alias(n) for i, n in enumerate(columns)]
-    return data.select("file_path", "line_no", *values)
+    return data.select("file_path", "modified_at", "line_no", *values)

@@ -9,6 +9,8 @@ their values before and after, from which the pair profiles are updated.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ VALUES = [n for n in S.CLEAN_COLUMNS if n not in MATCH]
 #: What decides between two reports of a match: the later issue, then the greater path and line.
 ISSUE = ["modified_at", "file_path", "line_no"]
 FILES, CHANGES, SEASON = "files", "changes", "season"
+#: Files in which a season's matches are written, at most.
+SEASON_FILES = 8
 
 
 def dated_rows(lines: DataFrame, suffix: str = SF.SEASON_SUFFIX, quarter_handicap: bool = False) -> DataFrame:
@@ -34,10 +38,9 @@ def dated_rows(lines: DataFrame, suffix: str = SF.SEASON_SUFFIX, quarter_handica
     ints, doubles = clean.numeric_columns(quarter_handicap)
     text = clean.rename_over_under(stack_on_columns(lines, RAW_ORDER, suffix))
     typed = clean.cast_columns(text.withColumn("played", match_date(S.c(S.DATE))), ints, doubles,
-                               passthrough=["file_path", "line_no", "played"])
+                               passthrough=[*ISSUE, "played"])
     rows = clean.evaluate_once(typed.withColumn("played", S.c("played").cast("date")).withColumnRenamed("played", S.DATE))
-    issued = SF.listed_lines(lines, suffix).where("line_no = 1").select("file_path", "modified_at").distinct()
-    return clean.drop_incomplete(rows, [S.DATE, *S.CLEAN_COLUMNS], doubles).join(issued, "file_path")
+    return clean.drop_incomplete(rows, [S.DATE, *S.CLEAN_COLUMNS], doubles)
 
 
 def refresh_matches(lines: DataFrame, path: str, suffix: str = SF.SEASON_SUFFIX, quarter_handicap: bool = False) -> int:
@@ -59,12 +62,16 @@ def refresh_matches(lines: DataFrame, path: str, suffix: str = SF.SEASON_SUFFIX,
     if arrived.isEmpty():
         return version
     folder = table.new_folder()
-    new_lines = lines.join(arrived.select("file_path", "modified_at"), ["file_path", "modified_at"], "left_semi")
-    latest = _latest_reports(dated_rows(new_lines, suffix, quarter_handicap)).withColumn(SEASON, season_start())
+    new_lines = lines if known is None else lines.join(arrived, ["file_path", "modified_at"], "left_semi")
+    latest = _latest_reports(dated_rows(new_lines, suffix, quarter_handicap))
+    (arrived if known is None else known.unionByName(arrived)).write.parquet(table.where(f"{folder}/{FILES}"))
+    parts = parts | {FILES: f"{folder}/{FILES}"}
+    seasons = {name: place for name, place in parts.items() if name.startswith(SEASON)}
+    if not seasons:
+        return table.commit(parts | _first_matches(table, latest, folder), version)
     latest.write.parquet(table.where(f"{folder}/reports"))
     reports = spark.read.parquet(table.where(f"{folder}/reports"))
 
-    seasons = {name: place for name, place in parts.items() if name.startswith(SEASON)}
     touched = {f"{SEASON}={r[0]}" for r in reports.select(SEASON).distinct().collect()}
     before = table.read([seasons[name] for name in sorted(touched & set(seasons))])
     if before is None:
@@ -78,21 +85,45 @@ def refresh_matches(lines: DataFrame, path: str, suffix: str = SF.SEASON_SUFFIX,
 
     rewritten = {f"{SEASON}={r[0]}" for r in winners.select(SEASON).distinct().collect()}
     kept = table.read([seasons[name] for name in sorted(rewritten & set(seasons))])
-    rows = winners.drop("earlier")
-    if kept is not None:
-        rows = rows.unionByName(kept.join(winners.select(*MATCH), MATCH, "left_anti").withColumn(SEASON, season_start()))
-    rows.repartition(SEASON, F.pmod(F.xxhash64(*MATCH), F.lit(8))).write.partitionBy(SEASON).parquet(table.where(f"{folder}/matches"))
-    (arrived if known is None else known.unionByName(arrived)).write.parquet(table.where(f"{folder}/{FILES}"))
+    rows = winners.drop("earlier", SEASON)
+    _latest_reports(rows if kept is None else rows.unionByName(kept)).write.partitionBy(SEASON).parquet(table.where(f"{folder}/matches"))
     return table.commit(
-        parts | {name: f"{folder}/matches/{name}" for name in rewritten}
-        | {FILES: f"{folder}/{FILES}", CHANGES: f"{folder}/{CHANGES}"}, version)
+        parts | {name: f"{folder}/matches/{name}" for name in rewritten} | {CHANGES: f"{folder}/{CHANGES}"}, version)
+
+
+def _first_matches(table: PartedTable, latest: DataFrame, folder: str) -> dict[str, str]:
+    """Write the table's first matches and return their parts. All are new, so they are the changes as well."""
+    place = f"{folder}/matches"
+    latest.write.partitionBy(SEASON).parquet(table.where(place))
+    written = table.spark.read.schema(latest.schema).parquet(table.where(place)).select(SEASON).distinct().collect()
+    if not written:  # no complete row: an empty file keeps the columns
+        place = f"{folder}/{CHANGES}"
+        table.spark.createDataFrame([], latest.schema).write.parquet(table.where(place))
+    return {f"{SEASON}={r[0]}": f"{place}/{SEASON}={r[0]}" for r in written} | {CHANGES: place}
+
+
+def read_changes(table: PartedTable, places: list[str]) -> DataFrame:
+    """Matches that versions of the table added or changed, with their values before as ``earlier`` (null if new)."""
+    found = []
+    for place in places:
+        rows = table.read([place])
+        if "earlier" not in rows.columns:
+            rows = rows.withColumn("earlier", F.lit(None).cast(rows.select(*[S.c(n) for n in VALUES]).schema))
+        found.append(rows.select(*MATCH, *[S.c(n) for n in VALUES], "earlier"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def _latest_reports(rows: DataFrame) -> DataFrame:
-    """One row per match: the report of its latest issue."""
+    """One row per match with its season: the report of its latest issue.
+
+    Matches are dealt out by season and part of a season, so that they can be
+    written by season as they are, in few files.
+    """
     issue = F.struct(*ISSUE)
-    best = rows.groupBy(*MATCH).agg(F.max_by(F.struct(*[S.c(n) for n in [*ISSUE, *VALUES]]), issue).alias("of"))
-    return best.select(*MATCH, "of.*")
+    dealt = rows.withColumn(SEASON, season_start()).withColumn("part", F.pmod(F.xxhash64(*MATCH), F.lit(SEASON_FILES)))
+    best = dealt.repartition(SEASON, "part").groupBy(SEASON, "part", *MATCH).agg(
+        F.max_by(F.struct(*[S.c(n) for n in [*ISSUE, *VALUES]]), issue).alias("of"))
+    return best.select(*MATCH, "of.*", SEASON)
 
 
 def _winners(reports: DataFrame, before: DataFrame) -> DataFrame:

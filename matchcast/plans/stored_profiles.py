@@ -2,9 +2,9 @@
 
 What is stored isn't the profile but what it comes from: how often a pair's
 matches have each value of an int or text column, and the sum of each odds
-column. A corrected match takes its earlier values away and adds its new ones,
-so an update reads the changed matches and the stored figures, never the other
-matches.
+column. A corrected match takes its earlier values away and adds its new ones.
+An update writes the figures of the changed matches beside those that are
+stored, and readers add them up, so its work follows the changes.
 """
 
 from __future__ import annotations
@@ -17,13 +17,13 @@ from matchcast import schema as S
 from matchcast import session
 from matchcast.operators import figures as FG
 from matchcast.operators.figures import SUMMARISED
-from matchcast.plans.refresh import CHANGES, MATCH, refresh_matches
+from matchcast.plans.refresh import CHANGES, MATCH, read_changes, refresh_matches
 from matchcast.sources import tables
 from matchcast.sources.parted import PartedTable
 
-#: Parts in which pairs are stored; only those with a changed pair are written again.
-BUCKETS = 32
-BUCKET, TAKEN_IN = "bucket", "matches"
+#: Sets of figures stored side by side; the update after that many adds all up into one.
+MOST_SETS = 32
+TAKEN_IN = "matches"
 
 
 def _doubles(changes: DataFrame) -> list[str]:
@@ -48,30 +48,31 @@ def update_profiles(spark: SparkSession, matches_path: str, path: str) -> DataFr
         raise FileNotFoundError(f"no match table at {matches_path}")
     # Without news, the newest version's columns serve for an empty result.
     news = [place for v, place in sorted(versions.items()) if v > taken_in]
-    changes = matches.read(news) if news else matches.read([versions[max(versions)]]).where("false")
+    changes = read_changes(matches, news) if news else read_changes(matches, [versions[max(versions)]]).where("false")
     doubles = _doubles(changes)
     pairs = changes.groupBy(*S.PAIR).agg(
         F.count_distinct(F.struct(*MATCH)).alias("changed_matches"), F.count_if(F.col("earlier").isNull()).alias("added"))
     if news:
-        earlier = lambda n: S.c(n) if n in MATCH else F.col("earlier")[n]
-        cells = F.concat(FG.of_match(doubles=doubles), F.when(
-            F.col("earlier").isNotNull(), FG.of_match(earlier, doubles, sign=-1)).otherwise(F.array()))
-        delta = changes.select(*S.PAIR, F.inline(cells))
-        bucket = F.pmod(F.xxhash64(*S.PAIR), F.lit(BUCKETS)).alias(BUCKET)
-        touched = {f"{BUCKET}={r[0]}" for r in pairs.select(bucket).distinct().collect()}
-        before = stored.read([parts[name] for name in sorted(touched & set(parts))])
-        figures = FG.merged(delta if before is None else delta.unionByName(before), S.PAIR)
+        now = changes.select(*S.PAIR, *[S.c(n) for n in SUMMARISED], F.lit(1).alias("sign"))
+        before = changes.where("earlier IS NOT NULL").select(
+            *S.PAIR, *[S.c(n) if n in MATCH else F.col("earlier")[n].alias(n) for n in SUMMARISED], F.lit(-1).alias("sign"))
+        figures = FG.of_matches(now.unionByName(before), S.PAIR, doubles)
+        sets = {name: place for name, place in parts.items() if name != TAKEN_IN}
+        if len(sets) >= MOST_SETS:
+            figures, sets = FG.merged(figures.unionByName(stored_figures(stored, parts)), S.PAIR), {}
         folder = stored.new_folder()
-        figures.select("*", bucket).write.partitionBy(BUCKET).parquet(stored.where(folder))
-        parts = parts | {name: f"{folder}/{name}" for name in touched} | {TAKEN_IN: str(max(versions))}
+        figures.write.parquet(stored.where(folder))
+        parts = sets | {f"figures {version + 1}": folder, TAKEN_IN: str(max(versions))}
         stored.commit(parts, version)
-    profiles = FG.profiles(stored_figures(stored, parts).join(pairs.select(*S.PAIR), S.PAIR, "left_semi"), S.PAIR, doubles)
+    changed = stored_figures(stored, parts).join(pairs.select(*S.PAIR), S.PAIR, "left_semi")
+    profiles = FG.profiles(FG.merged(changed, S.PAIR), S.PAIR, doubles)
     return profiles.join(pairs, S.PAIR).select(
         *S.PAIR, (F.col("matches") == F.col("added")).alias("is_new"), "matches", "changed_matches", *[S.c(n) for n in SUMMARISED])
 
 
 def stored_figures(stored: PartedTable, parts: dict[str, str]) -> DataFrame:
-    found = stored.read([place for name, place in sorted(parts.items()) if name.startswith(BUCKET)])
+    """The rows of all stored sets, still to be added up."""
+    found = stored.read([place for name, place in sorted(parts.items()) if name != TAKEN_IN])
     return found if found is not None else stored.spark.createDataFrame(
         [], "HomeTeam string, AwayTeam string, column_name string, value string, n long, total double")
 
@@ -79,7 +80,7 @@ def stored_figures(stored: PartedTable, parts: dict[str, str]) -> DataFrame:
 def read_profiles(spark: SparkSession, path: str) -> DataFrame:
     """The stored profile of every pair: HomeTeam, AwayTeam, matches, then the profile."""
     stored = PartedTable(spark, path)
-    figures = stored_figures(stored, stored.latest()[1])
+    figures = FG.merged(stored_figures(stored, stored.latest()[1]), S.PAIR)
     summed = figures.where("value IS NULL").select("column_name").distinct().collect()
     return FG.profiles(figures, S.PAIR, [r[0] for r in summed])
 

@@ -176,11 +176,17 @@ def header_summary(heads: DataFrame) -> tuple[int, int, list[tuple[str, int, int
     return int(total["files"]), int(total["width"] or 1), names
 
 
-def data_lines(lines: DataFrame, width: int, suffix: str = SEASON_SUFFIX) -> DataFrame:
+def data_lines(lines: DataFrame, files: DataFrame, width: int, suffix: str = SEASON_SUFFIX) -> DataFrame:
     """Non-empty data lines of listed files with their cells: file_path,
-    line_no, fields (``width`` cells, nulls past the end)."""
+    modified_at, line_no, the other columns of ``files`` (one row per
+    file_path), fields (``width`` cells, nulls past the end).
+
+    Lines meet their file before they are parsed: with many files both sides
+    are shuffled, and a line takes a fraction of the room of its cells.
+    """
     rows = listed_lines(lines, suffix).where((F.col("line_no") > 1) & (F.col("line") != ""))
-    return with_csv_fields(rows.select("file_path", "line_no", "line"), "line", width).drop("line")
+    met = rows.select("file_path", "modified_at", "line_no", "line").join(files, on="file_path", how="inner")
+    return with_csv_fields(met, "line", width).drop("line")
 
 
 def scan_cells(lines: DataFrame, suffix: str = SEASON_SUFFIX) -> DataFrame:
@@ -189,9 +195,8 @@ def scan_cells(lines: DataFrame, suffix: str = SEASON_SUFFIX) -> DataFrame:
     taken under the line's own file header."""
     heads = checkpointed_headers(lines, suffix)
     _, width, _ = header_summary(heads)
-    data = data_lines(lines, width, suffix)
-    joined = data.join(heads.select("file_path", "names"), on="file_path", how="inner")
+    data = data_lines(lines, heads.select("file_path", "names"), width, suffix)
     cell = F.posexplode(F.col("names")).alias("pos", "column_name")
-    cells = joined.select("file_path", "line_no", "fields", cell)
+    cells = data.select("file_path", "line_no", "fields", cell)
     return cells.select("file_path", "line_no", "column_name",
                         F.element_at(F.col("fields"), F.col("pos") + 1).alias("value"))

@@ -38,7 +38,7 @@ def clean_batch(lines: DataFrame, suffix: str = SF.SEASON_SUFFIX) -> DataFrame:
     wanted = [_RAW.get(n, n) for n in S.CLEAN_COLUMNS]
     positions = heads.select("file_path", F.array(*[
         F.array_position(F.col("names"), F.lit(n)).cast("int") for n in wanted]).alias("pos"))
-    data = SF.data_lines(lines, width, suffix).join(positions, on="file_path", how="inner")
+    data = SF.data_lines(lines, positions, width, suffix)
     values = [F.when(F.col("pos")[i] > 0, F.element_at(F.col("fields"), F.greatest(F.col("pos")[i], F.lit(1))))
               .alias(n) for i, n in enumerate(S.CLEAN_COLUMNS)]
     typed = clean.cast_columns(data.select(*values), drop=[])

@@ -101,6 +101,35 @@ def _rows(df):
     return {(r.HomeTeam, r.AwayTeam): tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect()}
 
 
+def test_an_update_stores_only_figures_that_changed(spark, scratch, monkeypatch):
+    matches, path = f"{scratch}/matches", f"{scratch}/profiles"
+    stored = PartedTable(spark, path)
+    places = lambda: {place for name, place in stored.latest()[1].items() if name != stored_profiles.TAKEN_IN}
+    refresh.refresh_matches(_lines(spark, FIRST), matches)
+    stored_profiles.update_profiles(spark, matches, path)
+    first = places()
+    refresh.refresh_matches(_lines(spark, SECOND), matches)
+    assert {r.HomeTeam for r in stored_profiles.update_profiles(spark, matches, path).collect()} == {"Oak", "Fir"}
+    figures = stored.read(sorted(places() - first)).collect()
+    assert first < places() and {r.HomeTeam for r in figures} == {"Oak", "Fir"}
+    assert {(r.value, r.n) for r in figures if r.HomeTeam == "Oak"} == {("1", -1), ("4", 1)}
+
+    monkeypatch.setattr(stored_profiles, "MOST_SETS", 2)
+    refresh.refresh_matches(_lines(spark, [("e.csv", 5, [_row("Elm", 5), _row("Oak", 4, "03/10/21")])]), matches)
+    stored_profiles.update_profiles(spark, matches, path)
+    assert len(places()) == 1
+    whole = P.pair_profiles(refresh.read_matches(spark, matches), with_count="matches")
+    assert _rows(stored_profiles.read_profiles(spark, path)) == _rows(whole)
+
+
+def test_first_files_without_a_complete_row(spark, scratch):
+    matches, path = f"{scratch}/matches", f"{scratch}/profiles"
+    refresh.refresh_matches(_lines(spark, [("y.csv", 1, [_row("Yew", 1, "31/02/20")])]), matches)
+    assert _goals(spark, matches) == {} and stored_profiles.update_profiles(spark, matches, path).isEmpty()
+    refresh.refresh_matches(_lines(spark, FIRST), matches)
+    assert {r.HomeTeam for r in stored_profiles.update_profiles(spark, matches, path).collect()} == {"Oak", "Elm", "Ash"}
+
+
 def test_tables_and_profiles_equal_a_rebuild(spark, scratch):
     d = sf_dir("sf0.001")
     changed = _rows(stored_profiles.refresh_pair_profiles(spark, d, scratch))
